@@ -196,12 +196,10 @@ def upsert_catalog(catalog: DataFrame, manifest: DataFrame, as_of) -> DataFrame:
     updated = update_catalog(catalog, manifest, as_of).withColumn("inserted", F.lit(False))
     m = _one_per_title(manifest)
     new = m.join(catalog.select("title").distinct(), "title", "left_anti")
-    top = catalog.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
+    top = catalog.agg(F.max("id")).first()[0] or 0
     # The manifest has one row per theme and year, so numbering its unknown titles in one
     # window is bounded work.
-    numbered = new.crossJoin(F.broadcast(top)).withColumn(
-        "id", (F.col("_top") + F.row_number().over(Window.orderBy("title"))).cast("long")
-    )
+    numbered = new.withColumn("id", (F.lit(top) + F.row_number().over(Window.orderBy("title"))).cast("long"))
     cols = []
     for field in catalog.schema.fields:
         c = field.name
@@ -259,10 +257,9 @@ def upsert_layers(registry: DataFrame, layers: DataFrame, as_of) -> DataFrame:
     updated = joined.select(*out, F.when(hit, F.lit("updated")).otherwise(F.lit("unchanged")).alias("action"))
     present = registry.filter(F.col("type") == "layers").select("nama").distinct()
     new = lay.join(present, "nama", "left_anti")
-    top = registry.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_top"))
-    numbered = new.crossJoin(F.broadcast(top)).withColumn(
-        "id", (F.col("_top") + F.row_number().over(Window.orderBy("nama"))).cast("long")
-    )
+    top = registry.agg(F.max("id")).first()[0] or 0
+    # One row per layer to register (two themes per year): a bounded window.
+    numbered = new.withColumn("id", (F.lit(top) + F.row_number().over(Window.orderBy("nama"))).cast("long"))
     defaults = {
         "layer": F.col("_desc"),
         "style": F.lit("{}"),

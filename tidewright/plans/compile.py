@@ -71,14 +71,26 @@ def with_feature_ids(rows: DataFrame, theme: str, start: int = 1) -> DataFrame:
     return numbered.select(*cols)
 
 
-def run_conform_schema(spark: SparkSession, root: str, year: int = COMPILED_YEAR) -> DataFrame:
+def conformed_existing(spark: SparkSession, root: str, year: int = COMPILED_YEAR) -> DataFrame:
     """Existing rows of the year in the national layout (tables listed for the year)."""
     return conformed_sources(spark, root, "existing", year, live_only=False).drop("year")
 
 
+def run_conform_schema(spark: SparkSession, root: str, year: int = COMPILED_YEAR) -> DataFrame:
+    return conformed_existing(spark, root, year).select(
+        "region", "ogc_fid", "geometry", "bpdas", "kttj", "lsmgr", "tglskkws", "kawasan", "kab", "prov", "remark"
+    )
+
+
+def run_skipped_tables(spark: SparkSession, root: str, theme: str = "existing", year: int = COMPILED_YEAR) -> DataFrame:
+    """Listed regional tables of the year that were skipped (nothing besides id and geometry)."""
+    mask = conform.column_mask(read_table(spark, root, "source_columns"), theme, year)
+    return conform.table_report(mask).filter(F.col("status") == "skipped")
+
+
 def run_union_regions(spark: SparkSession, root: str, year: int = COMPILED_YEAR) -> DataFrame:
     """Bag union of all regions' conformed existing rows."""
-    return run_conform_schema(spark, root, year)
+    return conformed_existing(spark, root, year).select("region", "ogc_fid", "bpdas", "kab", "lsmgr")
 
 
 def run_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
