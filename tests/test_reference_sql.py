@@ -3,7 +3,7 @@
 import pytest
 
 from tests import sqlcheck
-from tidewright.plans import catalog, catalog_sql, compile_sql
+from tidewright.plans import backfill, backfill_sql, catalog, catalog_sql, compile_sql, national, national_sql, publish, publish_sql
 from tidewright.plans import compile as compiling
 
 RUNNERS = {
@@ -36,9 +36,22 @@ RUNNERS = {
     "salvage_features": catalog.run_salvage_features,
     "artifact_names": catalog.run_artifact_names,
     "upsert_layers": catalog.run_upsert_layers,
+    "compile_year": national.run_compile_year,
+    "compile_potensi_year": national.run_compile_potensi_year,
+    "shapefile_view": publish.run_shapefile_view,
+    "geodatabase_view": publish.run_geodatabase_view,
+    "write_geojson": publish.run_write_geojson,
+    "features_from_tiles": publish.run_features_from_tiles,
+    "backfill_years": backfill.run_backfill_years,
 }
 
-ORACLES = {**compile_sql.ORACLES, **catalog_sql.ORACLES}
+ORACLES = {
+    **compile_sql.ORACLES,
+    **catalog_sql.ORACLES,
+    **national_sql.ORACLES,
+    **publish_sql.ORACLES,
+    **backfill_sql.ORACLES,
+}
 
 
 def test_every_reference_has_a_runner():

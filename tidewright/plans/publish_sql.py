@@ -27,3 +27,23 @@ ORACLES = {
     "geodatabase_view": GEODATABASE_VIEW_SQL,
     "write_geojson": WRITE_GEOJSON_SQL,
 }
+
+# Each layer's highest zoom, repeated fragments once, tile-local vertices to degrees.
+FEATURES_FROM_TILES_SQL = """
+WITH f AS (SELECT DISTINCT * FROM tile_fragments),
+top AS (SELECT layer, max(z) AS z FROM f GROUP BY layer),
+h AS (SELECT f.* FROM f JOIN top ON f.layer = top.layer AND f.z = top.z),
+v AS (SELECT layer, feature_id, z, x, y, properties, unnest(flatten(coords)) AS p FROM h),
+m AS (
+    SELECT *, (x + p[1] / 4096.0) / pow(2, z) AS fx, (y + p[2] / 4096.0) / pow(2, z) AS fy FROM v),
+d AS (
+    SELECT *, fx * 360.0 - 180.0 AS lon,
+           degrees(atan((exp(pi() * (1 - 2 * fy)) - exp(-pi() * (1 - 2 * fy))) / 2)) AS lat
+    FROM m)
+SELECT layer, feature_id, z::INT AS z, count(DISTINCT struct_pack(x := x, y := y))::BIGINT AS fragments,
+       min(lon) AS min_lon, min(lat) AS min_lat, max(lon) AS max_lon, max(lat) AS max_lat,
+       min(properties) AS properties
+FROM d GROUP BY layer, feature_id, z
+"""
+
+ORACLES["features_from_tiles"] = FEATURES_FROM_TILES_SQL
