@@ -240,8 +240,9 @@ def bounds(geometry: Column | str) -> Column:
 
 def ring_area(ring: Column) -> Column:
     """Absolute shoelace area of one ring in its coordinate units (2D)."""
-    p = _bind(F.transform(ring, _xy), _open_ring)
-    return F.abs(_signed_area2(p)) / 2.0
+    # Bound once: the shoelace sum reads the ring at every index, and an unbound expression
+    # would be re-evaluated at each read.
+    return _bind(F.transform(ring, _xy), lambda r: _bind(_open_ring(r), lambda p: F.abs(_signed_area2(p)) / 2.0))
 
 
 def _part_area(part: Column) -> Column:

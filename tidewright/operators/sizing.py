@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 # Largest side, in rows, that a join may broadcast; bigger sides are shuffled.
 BROADCAST_ROW_LIMIT = 200_000
+# Largest side, in bytes of its rows' JSON text (a close proxy for their size), that a join
+# may broadcast; text columns of unbounded length can make few rows large.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows and ``max_bytes``.
 
-    The count is exact but bounded in cost: it stops reading after ``max_rows + 1`` rows.
-    Above the limit the DataFrame is returned unmarked and the join shuffles (AQE may still
+    The probe is exact but bounded in cost: it reads at most ``max_rows + 1`` rows. Above
+    either limit the DataFrame is returned unmarked and the join shuffles (AQE may still
     switch to a broadcast at run time when it measures the side as small).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    row_bytes = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
+    small = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
+    return F.broadcast(df) if small else df
