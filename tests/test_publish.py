@@ -199,3 +199,31 @@ def test_pyramid_round_trip_bounds(spark, sf001):
         assert abs(got.max_lon - max(v[0] for v in verts)) <= 2 * unit
         assert abs(got.min_lat - min(v[1] for v in verts)) <= 2 * unit
         assert abs(got.max_lat - max(v[1] for v in verts)) <= 2 * unit
+
+
+def test_pyramid_drops_bounded_by_feature_spans(spark, sf001):
+    rows = publish.polygonal_rows(spark, sf001, "existing", 2025).collect()
+    got = {r.z: r for r in publish.run_pyramid_drops(spark, sf001).collect()}
+    assert sorted(got) == list(range(0, 15))
+    spans, flat = [], []
+    for r in rows:
+        rings = [[_merc(v[0], v[1]) for v in ring] for p in r.geometry.coords for ring in p]
+        pts = [q for ring in rings for q in ring]
+        spans.append(max(max(p[0] for p in pts) - min(p[0] for p in pts), max(p[1] for p in pts) - min(p[1] for p in pts)))
+        flat.append(all(_fan_area(ring) == 0 for ring in rings))
+    for z, r in got.items():
+        grid = [s * 2**z * 4096 for s in spans]
+        assert r.features == len(rows)
+        assert r.present + r.dropped == r.features
+        assert sum(g < 1 for g in grid) <= r.dropped
+        # A feature several grid units across keeps a fragment unless it has no interior.
+        assert r.dropped <= r.features - sum(g >= 4 and not f for g, f in zip(grid, flat))
+
+
+def _fan_area(ring):
+    if len(ring) < 3:
+        return 0.0
+    (ox, oy) = ring[0]
+    return sum(
+        abs((px - ox) * (qy - oy) - (py - oy) * (qx - ox)) for (px, py), (qx, qy) in zip(ring[1:], ring[2:])
+    )

@@ -38,6 +38,7 @@ RUNNERS = {
     "upsert_layers": catalog.run_upsert_layers,
     "compile_year": national.run_compile_year,
     "compile_potensi_year": national.run_compile_potensi_year,
+    "source_report": national.run_source_report,
     "shapefile_view": publish.run_shapefile_view,
     "geodatabase_view": publish.run_geodatabase_view,
     "write_geojson": publish.run_write_geojson,

@@ -42,3 +42,18 @@ def test_bow_tie_keeps_one_lobe_and_valid_square_is_kept(spark):
     assert rows[1].valid_before is True and rows[1].outcome == "valid" and rows[1].area_after == pytest.approx(1.0)
     assert rows[2].valid_before is False and rows[2].outcome == "repaired"
     assert rows[2].area_before == pytest.approx(0.5) and rows[2].area_after == pytest.approx(0.5)
+
+
+def test_repair_outcomes_sum_to_the_repaired_rows(spark, sf001):
+    from tidewright.plans import repair as plan
+
+    rows = plan.run_repair_geometries(spark, sf001).collect()
+    summary = {r.outcome: r for r in plan.run_repair_outcomes(spark, sf001).collect()}
+    assert sum(r.rows for r in summary.values()) == len(rows)
+    for outcome, r in summary.items():
+        mine = [x for x in rows if x.outcome == outcome]
+        assert r.rows == len(mine)
+        assert r.area_before == pytest.approx(sum(x.area_before for x in mine), rel=1e-9, abs=1e-12)
+        assert r.area_after == pytest.approx(sum(x.area_after for x in mine), rel=1e-9, abs=1e-12)
+    assert summary["dropped"].area_after == 0 if "dropped" in summary else True
+    assert summary["valid"].area_after == pytest.approx(summary["valid"].area_before, rel=1e-9)

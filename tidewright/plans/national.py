@@ -36,7 +36,9 @@ def national_table(spark: SparkSession, out: str, theme: str) -> YearVersionedTa
 
 
 def source_report(spark: SparkSession, root: str, year: int) -> DataFrame:
-    """Per theme and region: loaded, missing, unreachable, inactive or skipped, with rows."""
+    """Per theme and region of ``source_regions``: 'inactive', 'unreachable', 'missing' (no
+    table listed for the theme and year), 'skipped' (the table lists nothing besides id and
+    geometry, so nothing is loaded from it) or 'loaded', with the rows loaded."""
     frames = []
     for theme in schemas.THEMES:
         status = run_scan_regions(spark, root, theme, year)
@@ -44,18 +46,21 @@ def source_report(spark: SparkSession, root: str, year: int) -> DataFrame:
         skipped = conform.table_report(mask).filter(F.col("status") == "skipped").select(
             "region", F.lit(True).alias("_skipped")
         )
+        is_skipped = F.coalesce(F.col("_skipped"), F.lit(False)) & (F.col("status") == "loaded")
         marked = status.join(skipped, "region", "left").select(
             F.lit(theme).alias("theme"),
             "region",
-            F.when(F.col("_skipped") & (F.col("status") == "loaded"), F.lit("skipped"))
-            .otherwise(F.col("status"))
-            .alias("status"),
-            "rows",
+            F.when(is_skipped, F.lit("skipped")).otherwise(F.col("status")).alias("status"),
+            F.when(is_skipped, F.lit(0).cast("long")).otherwise(F.col("rows")).alias("rows"),
         )
         frames.append(marked)
     return frames[0].unionByName(frames[1])
 
 
+def run_source_report(spark: SparkSession, root: str, year: int = COMPILED_YEAR) -> DataFrame:
+    return source_report(spark, root, year)
+
+
 def load_year(spark: SparkSession, root: str, out: str, theme: str, year: int) -> DataFrame:
     """Replace ``year`` of the national ``theme`` table; return the live year read back."""
     rows = with_feature_ids(compiled_rows(spark, root, theme, year), theme)

@@ -44,4 +44,35 @@ FROM gated
 COMPILE_YEAR_SQL = compiled_sql("existing")
 COMPILE_POTENSI_YEAR_SQL = compiled_sql("potensi")
 
-ORACLES = {"compile_year": COMPILE_YEAR_SQL, "compile_potensi_year": COMPILE_POTENSI_YEAR_SQL}
+
+def source_report_sql(year: int = 2025) -> str:
+    """Per theme and region: why its table was or was not loaded, and the rows loaded."""
+    return f"""
+WITH themes AS (SELECT unnest(['existing', 'potensi']) AS theme),
+listed AS (
+    SELECT region, theme,
+           count(DISTINCT column_name) FILTER (WHERE column_name NOT IN ('ogc_fid', 'geometry')) > 0 AS usable
+    FROM source_columns WHERE year = {year} GROUP BY ALL),
+counts AS (
+    SELECT region, 'existing' AS theme, count(*) AS n FROM existing_src WHERE year = {year} GROUP BY region
+    UNION ALL
+    SELECT region, 'potensi' AS theme, count(*) AS n FROM potensi_src WHERE year = {year} GROUP BY region),
+status AS (
+    SELECT t.theme, r.region,
+      CASE WHEN NOT r.active THEN 'inactive' WHEN NOT r.reachable THEN 'unreachable'
+           WHEN l.region IS NULL THEN 'missing' WHEN NOT l.usable THEN 'skipped' ELSE 'loaded' END AS status,
+      coalesce(c.n, 0) AS n
+    FROM source_regions r CROSS JOIN themes t
+    LEFT JOIN listed l ON r.region = l.region AND t.theme = l.theme
+    LEFT JOIN counts c ON r.region = c.region AND t.theme = c.theme)
+SELECT theme, region, status, (CASE WHEN status = 'loaded' THEN n ELSE 0 END)::BIGINT AS rows FROM status
+"""
+
+
+SOURCE_REPORT_SQL = source_report_sql()
+
+ORACLES = {
+    "compile_year": COMPILE_YEAR_SQL,
+    "compile_potensi_year": COMPILE_POTENSI_YEAR_SQL,
+    "source_report": SOURCE_REPORT_SQL,
+}

@@ -15,6 +15,16 @@ def outcome_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
 
 
+def outcome_summary(repaired: DataFrame) -> DataFrame:
+    """Per repair outcome: rows, and total area before and after (area lost to the
+    zero-width buffer shows as the difference)."""
+    return repaired.groupBy("outcome").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("area_before").alias("area_before"),
+        F.sum("area_after").alias("area_after"),
+    )
+
+
 def _with_report(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write the rows once with their outcome counts; return the rows read back."""
     out = run_dir(spark, name)
@@ -36,3 +46,8 @@ def run_repair_geometries(spark: SparkSession, root: str) -> DataFrame:
     return _with_report(spark, rows, "repair").select(
         "region", "ogc_fid", "year", "valid_before", "outcome", "area_before", "area_after"
     )
+
+
+def run_repair_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and area before and after per outcome of repairing the existing polygons."""
+    return outcome_summary(run_repair_geometries(spark, root))
