@@ -227,3 +227,13 @@ def _fan_area(ring):
     return sum(
         abs((px - ox) * (qy - oy) - (py - oy) * (qx - ox)) for (px, py), (qx, qy) in zip(ring[1:], ring[2:])
     )
+
+
+def test_wide_features_give_the_same_candidates(spark, sf001):
+    rows = publish.polygonal_rows(spark, sf001, "existing", 2025)
+    base = TL.projected(rows.select(F.lit("l").alias("layer"), "feature_id", "geometry"))
+    cols = ["feature_id", "z", "x", "y"]
+    inline = TL.tile_candidates(base, 10, 16).select(*cols).collect()
+    spread = TL.tile_candidates(base, 10, 16, inline_tiles=1).select(*cols).collect()
+    assert sorted(inline) == sorted(spread)
+    assert len(inline) > len({(r.feature_id, r.z) for r in inline})

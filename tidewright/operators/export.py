@@ -12,6 +12,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pyarrow as pa
 from pyarrow import fs as pafs
@@ -156,8 +157,12 @@ def _bundle_writer(out: str, prefix: str, names: list[str], kinds: list[str], at
         target = f"{out.rstrip('/')}/{stem}.zip"
         filesystem, file_path = pafs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
         filesystem.create_dir(file_path.rsplit("/", 1)[0], recursive=True)
-        with filesystem.open_output_stream(file_path) as stream:
+        # Written under a unique name and renamed when complete, so a task lost mid-write
+        # never leaves a truncated bundle under the published name.
+        partial = f"{file_path}.partial-{uuid.uuid4().hex}"
+        with filesystem.open_output_stream(partial) as stream:
             stream.write(blob)
+        filesystem.move(partial, file_path)
         return pa.table(
             {
                 "region": [region],
