@@ -3,7 +3,7 @@
 import pytest
 
 from tests import sqlcheck
-from tidewright.plans import backfill, backfill_sql, catalog, catalog_sql, compile_sql, national, national_sql, publish, publish_sql
+from tidewright.plans import backfill, backfill_sql, baseline, baseline_sql, catalog, catalog_sql, compile_sql, national, national_sql, publish, publish_sql
 from tidewright.plans import compile as compiling
 
 RUNNERS = {
@@ -44,6 +44,7 @@ RUNNERS = {
     "write_geojson": publish.run_write_geojson,
     "features_from_tiles": publish.run_features_from_tiles,
     "backfill_years": backfill.run_backfill_years,
+    "latest_per_geometry": baseline.run_latest_per_geometry,
 }
 
 ORACLES = {
@@ -52,6 +53,7 @@ ORACLES = {
     **national_sql.ORACLES,
     **publish_sql.ORACLES,
     **backfill_sql.ORACLES,
+    **baseline_sql.ORACLES,
 }
 
 
