@@ -237,3 +237,25 @@ def test_wide_features_give_the_same_candidates(spark, sf001):
     spread = TL.tile_candidates(base, 10, 16, inline_tiles=1).select(*cols).collect()
     assert sorted(inline) == sorted(spread)
     assert len(inline) > len({(r.feature_id, r.z) for r in inline})
+
+
+def test_region_pyramids_layer_per_slug(spark, sf001):
+    rows = publish.polygonal_rows(spark, sf001, "existing", 2025)
+    table = {r.key: r.slug for r in read_table(spark, sf001, "region_slugs").collect()}
+    frags = publish.regional_pyramids(rows, read_table(spark, sf001, "region_slugs"), "existing", 2025, zooms=(17, 17))
+    got = defaultdict(set)
+    for r in frags.select("layer", "feature_id").distinct().collect():
+        got[r.layer].add(r.feature_id)
+    want = defaultdict(set)
+    for r in rows.collect():
+        if r.bpdas is None or r.bpdas.strip(" ") == "":
+            continue
+        slug = table.get(re.sub("[ _-]", "", r.bpdas.lower()), py_slug(r.bpdas))
+        rings = [[_merc(v[0], v[1]) for v in ring] for p in r.geometry.coords for ring in p]
+        pts = [q for ring in rings for q in ring]
+        span = max(max(p[0] for p in pts) - min(p[0] for p in pts), max(p[1] for p in pts) - min(p[1] for p in pts))
+        if span * 2**17 * 4096 >= 4 and any(_fan_area(ring) > 0 for ring in rings):
+            want[f"existing_{slug}_2025"].add(r.feature_id)
+    assert set(got) == set(want)
+    for layer, feats in want.items():
+        assert feats <= got[layer]
