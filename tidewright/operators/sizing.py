@@ -25,3 +25,14 @@ def broadcast_if_small(
     probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
     small = probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
     return F.broadcast(df) if small else df
+
+
+def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` (default: the session's default
+    parallelism) when it arrives in fewer, as a table stored in a few large files or row
+    groups does, so CPU-heavy row expressions (geometry keys, clipping, checklist parsing) run
+    on every core. A table read in more splits than that is returned as it is, so on a cluster
+    reading many files this adds no shuffle. Filters and column pruning still reach the scan.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
