@@ -36,3 +36,12 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rebalance ``df`` on ``keys`` before a write partitioned by ``keys``: rows of one key
+    value go to the same tasks, so each partition folder gets few files, and with adaptive
+    execution a key holding a large share of the rows is split over several tasks while small
+    ones are merged, so files are neither tiny nor unbounded. Unlike a range repartition it
+    needs no sampling pass, so the input is computed once."""
+    return df.hint("rebalance", *keys)

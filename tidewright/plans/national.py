@@ -22,6 +22,7 @@ from tidewright import schemas
 from tidewright.operators import catalog as C
 from tidewright.operators import conform
 from tidewright.operators import export as X
+from tidewright.operators import tiles as TL
 from tidewright.plans import catalog as catalog_plan
 from tidewright.plans import publish
 from tidewright.plans.compile import COMPILED_YEAR, compiled_rows, run_scan_regions, with_feature_ids
@@ -84,12 +85,9 @@ def publish_year(
         X.write_geojson(rows, f"{files_root}/{year}/{theme}/geojson/{theme}_{year}")
         publish.write_bundles(spark, rows, f"{files_root}/{year}/{theme}", f"{theme}_{year}", ["feature_id"])
         polygons = rows.filter(F.col("geometry")["type"] == "MultiPolygon")
-        publish.national_pyramid(polygons, theme, year).write.mode("errorifexists").partitionBy("layer", "z").parquet(
-            f"{out}/tiles/national/{theme}_{year}"
-        )
-        publish.regional_pyramids(polygons, read_table(spark, root, "region_slugs"), theme, year).write.mode(
-            "errorifexists"
-        ).partitionBy("layer", "z").parquet(f"{out}/tiles/regional/{theme}_{year}")
+        TL.write_pyramid(publish.national_pyramid(polygons, theme, year), f"{out}/tiles/national/{theme}_{year}")
+        slugs = read_table(spark, root, "region_slugs")
+        TL.write_pyramid(publish.regional_pyramids(polygons, slugs, theme, year), f"{out}/tiles/regional/{theme}_{year}")
         counts.append(table.groupBy(F.lit(year).alias("year"), F.lit(theme).alias("theme")).agg(F.count(F.lit(1)).alias("rows")))
     row_counts = counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
     bundle_folders = [list_files(spark, f"{files_root}/{year}/{t}/shp", with_content=True) for t in tables]
