@@ -6,10 +6,11 @@ counts shuffle; the gate then needs a single equi-join on ``(region, theme, year
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewright.functions import qc as rules
+from tidewright.operators.ids import assign_ids
 
 SCOPE = ("region", "theme", "year")
 REVIEW_KEY = (*SCOPE, "ogc_fid")
@@ -118,9 +119,10 @@ def failing_checks(qc: DataFrame, accepted: tuple[str, ...] = rules.BASELINE_ACC
         F.count(F.lit(1)).alias("checked"),
         F.count_if(~rules.baseline_item_passes(F.col("item"), accepted)).alias("failed"),
     )
-    # One row per distinct title: the ranking window runs over the aggregate only.
-    order = Window.orderBy(F.desc("failed"), F.asc("title"))
-    return per_title.withColumn("rank", F.row_number().over(order).cast("int"))
+    # Titles are free text, so their number is not bounded by the checklist template: the
+    # rank is a dense numbering over a range-partitioned sort, not a window in one task.
+    ranked = assign_ids(per_title, [F.desc("failed"), F.asc("title")], id_col="rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def checklist_sample(qc: DataFrame, n: int = 1) -> DataFrame:
