@@ -51,3 +51,14 @@ def test_publish_counts_scans_are_pushed_down_and_pruned(spark, sf001):
         read = re.search(r"ReadSchema: (.*)", scan).group(1)
         # Only the columns the count needs are read: no attribute text, no upload times.
         assert "created_at" not in read and "bpdas" not in read
+
+
+def test_spread_only_narrow_inputs(spark):
+    from tidewright.operators.sizing import spread_if_narrow
+
+    narrow = spark.range(1000).coalesce(1)
+    wide = spark.range(0, 1000, 1, 100)
+    assert spread_if_narrow(narrow, 8).rdd.getNumPartitions() == 8
+    assert spread_if_narrow(narrow, 4000).rdd.getNumPartitions() == 16
+    assert spread_if_narrow(wide, 4000).rdd.getNumPartitions() == 100
+    assert sorted(r.id for r in spread_if_narrow(narrow, 8).collect()) == list(range(1000))

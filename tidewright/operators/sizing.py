@@ -27,15 +27,30 @@ def broadcast_if_small(
     return F.broadcast(df) if small else df
 
 
+# Inputs read in fewer splits than this may be spread; larger ones already run wide enough.
+SPREAD_BELOW = 64
+# A narrow input is spread over at most this many partitions per split it was read in.
+SPREAD_FACTOR = 16
+
+
 def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` (default: the session's default
-    parallelism) when it arrives in fewer, as a table stored in a few large files or row
-    groups does, so CPU-heavy row expressions (geometry keys, clipping, checklist parsing) run
-    on every core. A table read in more splits than that is returned as it is, so on a cluster
-    reading many files this adds no shuffle. Filters and column pruning still reach the scan.
+    """Round-robin ``df`` when it arrives in only a few partitions (a table stored in a few
+    large files or row groups), so CPU-heavy row expressions (geometry keys, clipping,
+    checklist parsing) run on every core instead of a handful.
+
+    Spreads only inputs read in fewer than ``min(parallelism, SPREAD_BELOW)`` splits, to at
+    most ``SPREAD_FACTOR`` partitions per split: a table read in many splits, as large tables
+    are on a cluster, is returned as it is and costs no shuffle. Filters and column pruning
+    still reach the scan.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        n = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access plan the scan as they read it
+        return df
+    if n >= min(target, SPREAD_BELOW):
+        return df
+    return df.repartition(min(target, n * SPREAD_FACTOR))
 
 
 def clustered(df: DataFrame, keys: list[str]) -> DataFrame:
