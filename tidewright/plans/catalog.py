@@ -149,8 +149,8 @@ def commit_snapshot(
     """Write the merge result ``df`` once to a run folder, commit it without ``report_cols``
     (per-row merge outcomes) as a new snapshot of table ``name``, and return the result."""
     folder = out or run_dir(spark, name)
-    df.write.mode("errorifexists").parquet(f"{folder}/merge-result")
-    result = spark.read.parquet(f"{folder}/merge-result")
+    df.write.mode("errorifexists").parquet(f"{folder}/{name}-merge")
+    result = spark.read.parquet(f"{folder}/{name}-merge")
     SnapshotTable(spark, f"{folder}/{name}").commit(result.drop(*report_cols))
     return result
 
@@ -158,4 +158,12 @@ def commit_snapshot(
 def run_upsert_layers(spark: SparkSession, root: str, years: tuple[int, ...] = (2023, 2024, 2025), as_of=DEFAULT_AS_OF) -> DataFrame:
     layers = C.year_layers(spark, list(years), TILES_HOST)
     merged = C.upsert_layers(read_table(spark, root, "layer_registry"), layers, as_of.date())
-    return commit_snapshot(spark, merged, "layer_registry", ("action",)).select("nama", "type", "action", "public")
+    folder = run_dir(spark, "layer_registry")
+    result = commit_snapshot(spark, merged, "layer_registry", ("action",), out=folder)
+    action_counts(result).write.mode("errorifexists").parquet(f"{folder}/action-counts")
+    return result.select("nama", "type", "action", "public")
+
+
+def action_counts(merged: DataFrame) -> DataFrame:
+    """Layers updated, inserted and left unchanged by a registry merge."""
+    return merged.groupBy("action").agg(F.count(F.lit(1)).alias("layers"))

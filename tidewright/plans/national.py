@@ -98,7 +98,8 @@ def publish_year(
     SnapshotTable(spark, f"{out}/dataset_catalog").commit(merged)
     layers = C.year_layers(spark, [year], catalog_plan.TILES_HOST, *publish.NATIONAL_ZOOMS)
     registry = C.upsert_layers(read_table(spark, root, "layer_registry"), layers, as_of.date())
-    SnapshotTable(spark, f"{out}/layer_registry").commit(registry.drop("action"))
+    merged_registry = catalog_plan.commit_snapshot(spark, registry, "layer_registry", ("action",), out=out)
+    catalog_plan.action_counts(merged_registry).write.mode("errorifexists").parquet(f"{out}/reports/layer-actions")
 
 
 def compile_year(
