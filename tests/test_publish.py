@@ -259,3 +259,15 @@ def test_region_pyramids_layer_per_slug(spark, sf001):
     assert set(got) == set(want)
     for layer, feats in want.items():
         assert feats <= got[layer]
+
+
+def test_features_from_a_chosen_zoom_and_the_first_layer_with_data(spark, sf001):
+    frags = read_table(spark, sf001, "tile_fragments")
+    layers = sorted({r.layer for r in frags.select("layer").distinct().collect()})
+    zooms = sorted({r.z for r in frags.select("z").distinct().collect()})
+    picked = TL.features_from_tiles(frags, layers=["no_such_layer", layers[-1], layers[0]])
+    assert {r.layer for r in picked.select("layer").distinct().collect()} == {layers[-1]}
+    low = TL.features_from_tiles(frags, zoom=zooms[0])
+    assert {r.z for r in low.select("z").distinct().collect()} == {zooms[0]}
+    want = frags.filter(F.col("z") == zooms[0]).select("layer", "feature_id").distinct().count()
+    assert low.count() == want
