@@ -57,3 +57,10 @@ def test_repair_outcomes_sum_to_the_repaired_rows(spark, sf001):
         assert r.area_after == pytest.approx(sum(x.area_after for x in mine), rel=1e-9, abs=1e-12)
     assert summary["dropped"].area_after == 0 if "dropped" in summary else True
     assert summary["valid"].area_after == pytest.approx(summary["valid"].area_before, rel=1e-9)
+
+
+def test_coercion_widths_are_a_parameter(spark):
+    point = ("Point", [[[[1.0, 1.0]]]], None)
+    rows = by_id(R.coerce_to_polygons(frame(spark, [point]), widths=(0.5,)))
+    assert rows[0].outcome == "buffered" and rows[0].width == 0.5
+    assert rows[0].area == pytest.approx(64 * 0.25 * math.sin(math.pi / 32) / 2, rel=1e-6)

@@ -108,10 +108,18 @@ def _multipolygon(coords) -> "F.Column":
     )
 
 
-def coerce_to_polygons(df: DataFrame, geometry: str = "geometry") -> DataFrame:
-    """Keep polygons ('kept'); buffer points and lines by the first of 0.0001, 0.001 and 0.01
-    degrees that yields a polygon ('buffered', ``width``); otherwise 'dropped' with NULL
-    geometry. Adds ``outcome``, ``width`` and ``area`` (of the output, 0 when dropped)."""
+# Buffer widths tried in turn, in degrees, to make a point or line polygonal.
+BUFFER_WIDTHS = (0.0001, 0.001, 0.01)
+
+
+def coerce_to_polygons(
+    df: DataFrame, geometry: str = "geometry", widths: tuple[float, ...] = BUFFER_WIDTHS
+) -> DataFrame:
+    """Keep polygons ('kept'); buffer points and lines by the first of ``widths`` (degrees)
+    that yields a polygon ('buffered', ``width``); otherwise 'dropped' with NULL geometry.
+    Adds ``outcome``, ``width`` and ``area`` (of the output, 0 when dropped)."""
+    if not widths or any(w <= 0 for w in widths):
+        raise ValueError("buffer widths must be positive")
     ensure_kernels(df.sparkSession)
     polygonal = G.is_polygonal(geometry)
     kept = df.filter(polygonal).select(
@@ -121,7 +129,9 @@ def coerce_to_polygons(df: DataFrame, geometry: str = "geometry") -> DataFrame:
         G.polygon_area(geometry).alias("area"),
     )
     other = df.filter(~polygonal | F.col(geometry)["type"].isNull())
-    result = F.call_function("tw_coerce_polygon", _spec(geometry))
+    g = F.col(geometry)
+    spec = F.concat(g["type"], F.lit("|" + ",".join(repr(float(w)) for w in widths) + "|"), F.to_json(g["coords"]))
+    result = F.call_function("tw_coerce_polygon", spec)
     buffered = other.withColumn("_r", result).select(
         *[c for c in df.columns if c != geometry],
         _multipolygon(F.col("_r.coords")).alias(geometry),
