@@ -42,6 +42,7 @@ RUNNERS = {
     "shapefile_view": publish.run_shapefile_view,
     "geodatabase_view": publish.run_geodatabase_view,
     "write_geojson": publish.run_write_geojson,
+    "export_manifest_check": publish.run_export_manifest_check,
     "features_from_tiles": publish.run_features_from_tiles,
     "backfill_years": backfill.run_backfill_years,
     "latest_per_geometry": baseline.run_latest_per_geometry,

@@ -22,7 +22,14 @@ SELECT ogc_fid, region, len(json_keys(to_json(t)))::INT AS n_properties
 FROM (SELECT * EXCLUDE (geometry) FROM existing_src WHERE year = 2025 AND geometry IS NOT NULL) AS t
 """
 
+EXPORT_MANIFEST_CHECK_SQL = """
+SELECT region, count(*)::BIGINT AS rows, ceil(count(*) / 50000)::BIGINT AS shards,
+       ceil(count(*) / 50000)::BIGINT AS expected_shards, count(*)::BIGINT AS rows_in_shards, true AS ok
+FROM existing_src WHERE year = 2025 AND geometry IS NOT NULL GROUP BY region
+"""
+
 ORACLES = {
+    "export_manifest_check": EXPORT_MANIFEST_CHECK_SQL,
     "shapefile_view": SHAPEFILE_VIEW_SQL,
     "geodatabase_view": GEODATABASE_VIEW_SQL,
     "write_geojson": WRITE_GEOJSON_SQL,
