@@ -6,13 +6,15 @@ page, conversation or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewright.llm.archive import archive_folder, build_index, find_captures, read_captures, write_archive
 from tidewright.llm.contamination import find_contamination
 from tidewright.llm.hosts import MEASURES, apply_host_rules
 from tidewright.llm.packing import pack_documents
 from tidewright.llm.personal import KINDS, find_personal_data
+from tidewright.llm.quality import KEEP_FROM, score_quality, train_quality_model
 from tidewright.tables import read_table
 
 
@@ -55,3 +57,33 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return pack_documents(read_table(spark, root, "documents"), with_ids=False)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages, look each one up in the capture index, and read its record back."""
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    folder = archive_folder(spark)
+    index = build_index(write_archive(pages, folder), folder)
+    records = read_captures(folder, find_captures(index, pages), with_payload=False)
+    kind = pages.schema["page_id"].dataType
+    return records.select(
+        F.col("capture_id").cast(kind).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(kind).alias("refers_to"),
+    )
+
+
+def is_held_out(doc_id: str, parts: int, part: int) -> Column:
+    """Whether the CRC-32 of the id as text falls into the part kept away from training."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score and verdict per document; a quarter of the labels is held out."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text", "n_chars")
+    labels = read_table(spark, root, "labels").filter(~is_held_out("doc_id", 4, 2))
+    model = train_quality_model(documents, labels, metadata=("n_chars",))
+    scored = score_quality(documents, model, ["doc_id"])
+    return scored.select("doc_id", is_held_out("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
