@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from tidewright.llm.archive import archive_folder, build_index, find_captures, read_captures, write_archive
 from tidewright.llm.contamination import find_contamination
 from tidewright.llm.hosts import MEASURES, apply_host_rules
+from tidewright.llm.likelihood import score_texts
 from tidewright.llm.packing import pack_documents
 from tidewright.llm.personal import KINDS, find_personal_data
 from tidewright.llm.quality import KEEP_FROM, score_quality, train_quality_model
+from tidewright.llm.similar import similar_documents
 from tidewright.tables import read_table
 
 
@@ -87,3 +89,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = train_quality_model(documents, labels, metadata=("n_chars",))
     scored = score_quality(documents, model, ["doc_id"])
     return scored.select("doc_id", is_held_out("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log probabilities per document; a tenth of the documents is held out of training."""
+    held_out = is_held_out("doc_id", 10, 0)
+    scored = score_texts(read_table(spark, root, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by nine tenths of their three-word shingles."""
+    return similar_documents(read_table(spark, root, "documents"), length=3, percent=90)

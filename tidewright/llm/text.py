@@ -193,3 +193,10 @@ def annotate(
                 yield pa.RecordBatch.from_arrays(columns, names)
 
     return df.select(*[f"`{c}`" for c in needed]).mapInArrow(run, T.StructType(fields))
+
+
+def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte ranges as an Arrow binary column."""
+    offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
+    source = np.repeat(starts - offsets[:-1], ends - starts) + np.arange(offsets[-1])
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[source])])
