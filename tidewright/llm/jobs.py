@@ -16,6 +16,7 @@ from tidewright.llm.likelihood import score_texts
 from tidewright.llm.packing import pack_documents
 from tidewright.llm.personal import KINDS, find_personal_data
 from tidewright.llm.quality import KEEP_FROM, score_quality, train_quality_model
+from tidewright.llm.repeats import remove_repeats
 from tidewright.llm.similar import similar_documents
 from tidewright.tables import read_table
 
@@ -101,3 +102,9 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def similar_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by nine tenths of their three-word shingles."""
     return similar_documents(read_table(spark, root, "documents"), length=3, percent=90)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the passages of 400 bytes that stand elsewhere too."""
+    cut = remove_repeats(read_table(spark, root, "documents"), keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
