@@ -80,3 +80,12 @@ def test_shape_key_ignores_start_and_direction(spark, start, flip, dx, dy):
         ring = list(reversed(ring))
     k = keys(spark, [poly(base + [base[0]]), poly(ring + [ring[0]])])
     assert k[0][1] == k[1][1]
+
+
+def test_self_crossing_ring_has_one_key_in_both_directions(spark):
+    # A bow-tie: its two halves cancel, so its signed area is zero.
+    ring = [[0.0, 0.0], [2.0, 2.0], [2.0, 0.0], [0.0, 2.0]]
+    rings = [[*r[k:], *r[:k], r[k]] for r in (ring, ring[::-1]) for k in range(4)]
+    schema = "geometry struct<type string, coords array<array<array<array<double>>>>, part_types array<string>>"
+    df = spark.createDataFrame([((("Polygon", [[r]], None)),) for r in rings], schema)
+    assert df.select(G.shape_key("geometry")).distinct().count() == 1

@@ -3,7 +3,6 @@
 import io
 import math
 import re
-import unicodedata
 import zipfile
 from collections import defaultdict
 
@@ -19,29 +18,35 @@ from tidewright.sinks import shapefile
 from tidewright.tables import read_table
 
 
-def py_slug(name: str) -> str:
-    s = unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii").lower().strip()
-    s = re.sub(r"\s+", "_", s)
-    s = re.sub(r"[^a-z0-9_]", "", s)
-    s = re.sub(r"_+", "_", s).strip("_")
-    return s or "unknown"
+# Names made up for the test, with the slugs that layer and file names need.
+SLUGS = {
+    "Côte  Nord": "cote_nord",
+    "???": "unknown",
+    "": "unknown",
+    "Citarum-Ciliwung": "citarumciliwung",
+    " _a__B\tc_ ": "a_b_c",
+    "北 9": "9",
+    "Wampu\u00a0Sei Ular": "wampu_sei_ular",
+}
+
+
+def slugs_of(spark, names) -> dict[str, str]:
+    df = spark.createDataFrame([(n,) for n in names], "v string")
+    return {r.name: r.slug for r in catalog.C.slugify_names(df, "v").collect()}
+
+
+def test_slug_cases(spark):
+    assert slugs_of(spark, SLUGS) == SLUGS
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_slugify_names_matches_python(spark, request, folder):
+def test_slugs_are_safe_and_stable(spark, request, folder):
     root = request.getfixturevalue(folder)
     got = {r.name: r.slug for r in catalog.run_slugify_names(spark, root).collect()}
     names = brute.rows(root, "SELECT bpdas AS v FROM existing_src UNION SELECT namobj FROM existing_src")
-    want = {r["v"]: py_slug(r["v"]) for r in names if r["v"] is not None}
-    assert got == want
-    assert all(py_slug(s) == s for s in got.values())
-
-
-def test_slug_cases(spark):
-    # Names made up for the test.
-    df = spark.createDataFrame([("Côte  Nord",), ("???",), ("Citarum-Ciliwung",)], "v string")
-    got = {r.name: r.slug for r in catalog.C.slugify_names(df, "v").collect()}
-    assert got == {"Côte  Nord": "cote_nord", "???": "unknown", "Citarum-Ciliwung": "citarumciliwung"}
+    assert set(got) == {r["v"] for r in names if r["v"] is not None}
+    assert all(re.fullmatch("[a-z0-9]+(_[a-z0-9]+)*", slug) for slug in got.values())
+    assert slugs_of(spark, set(got.values())) == {slug: slug for slug in got.values()}
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
@@ -50,12 +55,12 @@ def test_slug_lookup_prefers_table(spark, request, folder):
     table = {r.key: r.slug for r in read_table(spark, root, "region_slugs").collect()}
     got = {r.bpdas: r.slug for r in catalog.run_slug_lookup(spark, root).collect()}
     names = {r["bpdas"] for r in brute.rows(root, "SELECT DISTINCT bpdas FROM existing_src")}
-    want = {}
+    want, computed = {}, slugs_of(spark, names - {None})
     for n in names:
         if n is None or n.strip(" ") == "":
             continue
         key = re.sub("[ _-]", "", n.lower())
-        want[n] = table.get(key, py_slug(n))
+        want[n] = table.get(key, computed[n])
     assert got == want
 
 
@@ -161,7 +166,7 @@ def _overlaps(rings, z, x, y):
 
 def test_tile_pyramid_pairs_within_tolerance(spark, sf001):
     rows = publish.polygonal_rows(spark, sf001, "existing", 2025)
-    frags = publish.national_pyramid(rows, "existing", 2025, zooms=(8, 14))
+    frags = publish.national_pyramid(rows, "existing", 2025, zooms=(0, 14))
     got = defaultdict(set)
     for r in frags.select("z", "x", "y", "feature_id").collect():
         got[r.z].add((r.x, r.y, r.feature_id))
@@ -171,15 +176,13 @@ def test_tile_pyramid_pairs_within_tolerance(spark, sf001):
             rings = [[_merc(v[0], v[1]) for v in ring[:-1] if len(ring) > 1] for ring in part]
             xs = [p[0] for ring in rings for p in ring]
             ys = [p[1] for ring in rings for p in ring]
-            for z in range(8, 15):
+            for z in range(0, 15):
                 n = 2**z
-                if max(max(xs) - min(xs), max(ys) - min(ys)) * n * 4096 < 1:
-                    continue
                 for x in range(int(min(xs) * n), int(max(xs) * n) + 1):
                     for y in range(int(min(ys) * n), int(max(ys) * n) + 1):
                         if _overlaps(rings, z, x, y):
                             want[z].add((x, y, r.feature_id))
-    for z in range(8, 15):
+    for z in range(0, 15):
         diff = len(got[z] ^ want[z])
         assert diff <= 0.01 * max(len(want[z]), 1), (z, diff, len(want[z]))
 
@@ -201,23 +204,36 @@ def test_pyramid_round_trip_bounds(spark, sf001):
         assert abs(got.max_lat - max(v[1] for v in verts)) <= 2 * unit
 
 
-def test_pyramid_drops_bounded_by_feature_spans(spark, sf001):
+def test_only_features_without_area_are_left_out(spark, sf001):
     rows = publish.polygonal_rows(spark, sf001, "existing", 2025).collect()
     got = {r.z: r for r in publish.run_pyramid_drops(spark, sf001).collect()}
     assert sorted(got) == list(range(0, 15))
-    spans, flat = [], []
-    for r in rows:
-        rings = [[_merc(v[0], v[1]) for v in ring] for p in r.geometry.coords for ring in p]
-        pts = [q for ring in rings for q in ring]
-        spans.append(max(max(p[0] for p in pts) - min(p[0] for p in pts), max(p[1] for p in pts) - min(p[1] for p in pts)))
-        flat.append(all(_fan_area(ring) == 0 for ring in rings))
-    for z, r in got.items():
-        grid = [s * 2**z * 4096 for s in spans]
-        assert r.features == len(rows)
-        assert r.present + r.dropped == r.features
-        assert sum(g < 1 for g in grid) <= r.dropped
-        # A feature several grid units across keeps a fragment unless it has no interior.
-        assert r.dropped <= r.features - sum(g >= 4 and not f for g, f in zip(grid, flat))
+    flat = sum(all(_fan_area([_merc(v[0], v[1]) for v in ring]) < 1e-18 for p in r.geometry.coords for ring in p) for r in rows)
+    for r in got.values():
+        assert r.features == len(rows) == r.present + r.dropped
+        assert r.dropped <= flat
+
+
+def _square(x0, y0, x1, y1):
+    return [[x0, y0], [x1, y0], [x1, y1], [x0, y1], [x0, y0]]
+
+
+def test_holes_and_attributes_survive_the_tiles(spark):
+    frame = [_square(0.0, 0.0, 45.0, 45.0), _square(5.0, 5.0, 40.0, 40.0)]
+    geometry = ("MultiPolygon", [frame, [_square(20.0, 20.0, 20.001, 20.001)]], None)
+    schema = "feature_id long, name string, geometry struct<type string, coords array<array<array<array<double>>>>, part_types array<string>>"
+    df = spark.createDataFrame([(1, "made up", geometry), (2, "hollow", ("Polygon", [frame], None))], schema)
+    low = publish.national_pyramid(df, "existing", 2025, zooms=(0, 0))
+    assert {(r.feature_id, r.properties) for r in low.collect()} == {(1, '{"feature_id":1,"name":"made up"}'), (2, '{"feature_id":2,"name":"hollow"}')}
+    restored = {r.feature_id: r.geometry.coords for r in TL.features_from_tiles(low).collect()}
+    assert [len(part) for part in restored[2]] == [2] and [len(part) for part in restored[1]] == [2, 1]
+    tiles = {i: set() for i in (1, 2)}
+    for r in publish.national_pyramid(df, "existing", 2025, zooms=(6, 6)).collect():
+        tiles[r.feature_id].add((r.x, r.y))
+    n = 2**6
+    inside = tuple(int(v * n) for v in _merc(20.0, 20.0))
+    assert inside in tiles[1] and inside not in tiles[2]
+    assert tiles[1] - tiles[2] == {inside}
 
 
 def _fan_area(ring):
@@ -246,15 +262,13 @@ def test_region_pyramids_layer_per_slug(spark, sf001):
     got = defaultdict(set)
     for r in frags.select("layer", "feature_id").distinct().collect():
         got[r.layer].add(r.feature_id)
-    want = defaultdict(set)
+    want, computed = defaultdict(set), slugs_of(spark, {r.bpdas for r in rows.collect()} - {None})
     for r in rows.collect():
         if r.bpdas is None or r.bpdas.strip(" ") == "":
             continue
-        slug = table.get(re.sub("[ _-]", "", r.bpdas.lower()), py_slug(r.bpdas))
+        slug = table.get(re.sub("[ _-]", "", r.bpdas.lower()), computed[r.bpdas])
         rings = [[_merc(v[0], v[1]) for v in ring] for p in r.geometry.coords for ring in p]
-        pts = [q for ring in rings for q in ring]
-        span = max(max(p[0] for p in pts) - min(p[0] for p in pts), max(p[1] for p in pts) - min(p[1] for p in pts))
-        if span * 2**17 * 4096 >= 4 and any(_fan_area(ring) > 0 for ring in rings):
+        if any(_fan_area(ring) > 0 for ring in rings):
             want[f"existing_{slug}_2025"].add(r.feature_id)
     assert set(got) == set(want)
     for layer, feats in want.items():

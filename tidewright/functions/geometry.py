@@ -142,10 +142,6 @@ def _signed_area2(p: Column) -> Column:
     return F.when(n < 3, F.lit(0.0)).otherwise(total)
 
 
-def _orient_ccw(p: Column) -> Column:
-    return F.when(_signed_area2(p) < 0, F.reverse(p)).otherwise(p)
-
-
 def _start_at_min(p: Column) -> Column:
     n = F.size(p)
     i = F.array_position(p, F.array_min(p)).cast("int")
@@ -154,12 +150,13 @@ def _start_at_min(p: Column) -> Column:
 
 
 def canonical_ring(ring: Column) -> Column:
-    """2D ring with closing vertex, repeats and straight vertices removed, CCW, min-first."""
+    """2D ring with closing vertex, repeats and straight vertices removed: the smaller of its two
+    directions, each started at the smallest vertex. Unlike the sign of its area, this also
+    settles the direction of a self-crossing ring whose areas cancel."""
     r = _bind(F.transform(ring, _xy), _open_ring)
     r = _bind(r, _dedupe_cyclic)
     r = _bind(r, _drop_straight_cyclic)
-    r = _bind(r, _orient_ccw)
-    return _bind(r, _start_at_min)
+    return _bind(r, lambda p: F.least(_start_at_min(p), _bind(F.reverse(p), _start_at_min)))
 
 
 def _canonical_part(part: Column) -> Column:

@@ -16,9 +16,9 @@ import glob
 import hashlib
 import os
 import subprocess
+import tempfile
 import zipfile
 
-import pyspark
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from tidewright import schemas
 from tidewright.functions import geometry as G
 from tidewright.operators.geometry import NoFeaturesLeft
-from tidewright.session import work_dir
+from tidewright.session import run_dir
 
 SOURCE = os.path.join(os.path.dirname(os.path.dirname(__file__)), "kernels", "GeometryKernels.java")
 COERCE_CLASS = "tidewright.kernels.GeometryKernels$CoercePolygon"
@@ -51,7 +51,13 @@ REPAIR_RESULT = T.StructType(
 )
 
 
-def build_kernel_jar(out_dir: str) -> str:
+def spark_jar_folder(spark: SparkSession) -> str:
+    """The folder of the jars that the running session has loaded Spark from."""
+    loaded = spark.sparkContext._jvm.java.lang.Class.forName("org.apache.spark.SparkContext")
+    return os.path.dirname(loaded.getProtectionDomain().getCodeSource().getLocation().getPath())
+
+
+def build_kernel_jar(spark: SparkSession, out_dir: str) -> str:
     """Compile the kernel classes against Spark's and JTS's jars; return the jar's path."""
     digest = hashlib.sha256(open(SOURCE, "rb").read()).hexdigest()[:12]
     jar = os.path.join(out_dir, f"tidewright-kernels-{digest}.jar")
@@ -59,7 +65,7 @@ def build_kernel_jar(out_dir: str) -> str:
         return jar
     classes = os.path.join(out_dir, f"classes-{digest}")
     os.makedirs(classes, exist_ok=True)
-    spark_jars = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
+    spark_jars = os.path.join(spark_jar_folder(spark), "*")
     subprocess.run(["javac", "-nowarn", "-cp", spark_jars, "-d", classes, SOURCE], check=True, capture_output=True)
     partial = f"{jar}.partial"
     with zipfile.ZipFile(partial, "w") as zf:
@@ -82,13 +88,13 @@ def _class_loaded(spark: SparkSession, name: str) -> bool:
 def ensure_kernels(spark: SparkSession) -> None:
     """Register ``tw_coerce_polygon`` and ``tw_repair_polygon`` in the session."""
     if not _class_loaded(spark, COERCE_CLASS):
-        folder = work_dir(spark)
-        if "://" in folder and not folder.startswith("file:"):
-            raise RuntimeError(
-                "put a jar built by build_kernel_jar() on spark.jars; the work folder is not local"
-            )
-        local = folder.replace("file://", "").replace("file:", "")
-        spark.sql(f"ADD JAR '{build_kernel_jar(local)}'")
+        # Compiled beside the driver, then copied to the shared folder that executors load it from.
+        built = build_kernel_jar(spark, tempfile.mkdtemp(prefix="tidewright-kernels-"))
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        shared = path(f"{run_dir(spark, 'kernels')}/{os.path.basename(built)}")
+        fs = shared.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(False, True, path(f"file://{built}"), shared)
+        spark.sql(f"ADD JAR '{shared.toString()}'")
     spark.udf.registerJavaFunction("tw_coerce_polygon", COERCE_CLASS, COERCE_RESULT)
     spark.udf.registerJavaFunction("tw_repair_polygon", REPAIR_CLASS, REPAIR_RESULT)
 

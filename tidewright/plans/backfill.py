@@ -104,17 +104,18 @@ def backfill_years(
     actions = {r.year: r.action for r in year_actions(files, spark, start, end).collect()}
     fragments = read_table(spark, root, "tile_fragments")
     report, errors = [], []
+    R.ensure_kernels(spark)  # a broken setup fails the job instead of every year
     for year in sorted(actions):
         counts = {t: 0 for t in THEMES}
         if actions[year] == "convert":
             try:
+                recovered = {t: stage_recovered(spark, fragments, t, year, out) for t in THEMES}
+                counts = {t: rows.count() for t, rows in recovered.items()}
                 for theme in THEMES:
-                    recovered = stage_recovered(spark, fragments, theme, year, out)
-                    counts[theme] = recovered.count()
                     if counts[theme]:
-                        export_year(spark, recovered, theme, year, out)
+                        export_year(spark, recovered[theme], theme, year, out)
             except Exception as exc:  # one failing year is reported; the others still run
-                errors.append((year, f"{type(exc).__name__}: {exc}"[:1000]))
+                errors.append((year, f"{type(exc).__name__}: {exc}"))
         report += [(year, t, actions[year], counts[t]) for t in THEMES]
     publish_validated(spark, root, out, as_of)
     schema = "year int, theme string, action string, features bigint"

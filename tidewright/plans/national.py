@@ -14,6 +14,7 @@ Steps, each a Spark job over all regions at once:
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from tidewright.plans import catalog as catalog_plan
 from tidewright.plans import publish
 from tidewright.plans.compile import COMPILED_YEAR, compiled_rows, run_scan_regions, with_feature_ids
 from tidewright.session import run_dir
-from tidewright.sinks.store import SnapshotTable, YearVersionedTable
+from tidewright.sinks.store import SnapshotTable, switch_pointer, YearVersionedTable
 from tidewright.sources.artifacts import list_files
 from tidewright.tables import read_table
 
@@ -77,17 +78,23 @@ def compiled_columns(df: DataFrame, theme: str) -> DataFrame:
 def publish_year(
     spark: SparkSession, root: str, out: str, year: int, tables: dict[str, DataFrame], as_of: dt.datetime
 ) -> None:
-    """Exports, pyramids, catalog and layer registry for the compiled ``tables``."""
-    files_root = f"{out}/files"
+    """Exports, pyramids, catalog and layer registry for the compiled ``tables``.
+
+    Everything goes into a new release folder, and ``{out}/_release`` names it once it is complete.
+    A rerun, also after a stop, therefore never mixes with what an earlier run left.
+    """
+    release = f"releases/{year}-{uuid.uuid4().hex[:12]}"
+    folder = f"{out}/{release}"
+    files_root = f"{folder}/files"
     counts = []
     for theme, table in tables.items():
         rows = compiled_columns(table, theme)
         X.write_geojson(rows, f"{files_root}/{year}/{theme}/geojson/{theme}_{year}")
         publish.write_bundles(spark, rows, f"{files_root}/{year}/{theme}", f"{theme}_{year}", ["feature_id"])
         polygons = rows.filter(F.col("geometry")["type"] == "MultiPolygon")
-        TL.write_pyramid(publish.national_pyramid(polygons, theme, year), f"{out}/tiles/national/{theme}_{year}")
+        TL.write_pyramid(publish.national_pyramid(polygons, theme, year), f"{folder}/tiles/national/{theme}_{year}")
         slugs = read_table(spark, root, "region_slugs")
-        TL.write_pyramid(publish.regional_pyramids(polygons, slugs, theme, year), f"{out}/tiles/regional/{theme}_{year}")
+        TL.write_pyramid(publish.regional_pyramids(polygons, slugs, theme, year), f"{folder}/tiles/regional/{theme}_{year}")
         counts.append(table.groupBy(F.lit(year).alias("year"), F.lit(theme).alias("theme")).agg(F.count(F.lit(1)).alias("rows")))
     row_counts = counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
     bundle_folders = [list_files(spark, f"{files_root}/{year}/{t}/shp", with_content=True) for t in tables]
@@ -95,11 +102,12 @@ def publish_year(
     digest = C.dataset_manifest(files, row_counts)
     manifest = catalog_plan.download_manifest(digest)
     merged = C.update_catalog(read_table(spark, root, "dataset_catalog"), manifest, as_of)
-    SnapshotTable(spark, f"{out}/dataset_catalog").commit(merged)
     layers = C.year_layers(spark, [year], catalog_plan.TILES_HOST, *publish.NATIONAL_ZOOMS)
     registry = C.upsert_layers(read_table(spark, root, "layer_registry"), layers, as_of.date())
-    merged_registry = catalog_plan.commit_snapshot(spark, registry, "layer_registry", ("action",), out=out)
-    catalog_plan.action_counts(merged_registry).write.mode("errorifexists").parquet(f"{out}/reports/layer-actions")
+    merged_registry = catalog_plan.commit_snapshot(spark, registry, "layer_registry", ("action",), out=folder)
+    catalog_plan.action_counts(merged_registry).write.mode("errorifexists").parquet(f"{folder}/reports/layer-actions")
+    SnapshotTable(spark, f"{folder}/dataset_catalog").commit(merged)
+    switch_pointer(spark, f"{out}/_release", release)
 
 
 def compile_year(

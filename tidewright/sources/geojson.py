@@ -1,6 +1,6 @@
 """GeoJSON readers: published feature collections and noisy decoder output.
 
-Parsing uses ``try_parse_json`` into a variant, so a malformed document or line becomes a
+Parsing uses ``parse_json_strictly`` into a variant, so a malformed document or line becomes a
 reject row with a reason instead of failing the job.
 """
 
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewright.functions.strict_json import parse_json_strictly
+
 RECORD_SEPARATOR = "\u001e"
 
 
@@ -22,7 +24,7 @@ def _text(content: Column) -> Column:
 
 def parse_collections(files: DataFrame) -> DataFrame:
     """Attach the parsed document ``doc`` and its ``features`` array to ``(path, content)``."""
-    doc = F.try_parse_json(_text(F.col("content")))
+    doc = parse_json_strictly(_text(F.col("content")))
     return files.select("path", doc.alias("doc")).withColumn(
         "features",
         F.when(_is_object(F.col("doc")), F.try_variant_get("doc", "$.features", "array<variant>")),
@@ -74,7 +76,7 @@ def salvage_features(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     object of type 'Feature' with a geometry object. Lines mentioning ``"Feature"`` that are
     not such an object are rejects; everything else is noise and dropped.
     """
-    doc = F.try_parse_json(clean_line(F.col("line")))
+    doc = parse_json_strictly(clean_line(F.col("line")))
     parsed = lines.withColumn("doc", doc)
     geometry = F.try_variant_get("doc", "$.geometry", "variant")
     is_feature = (
