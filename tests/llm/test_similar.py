@@ -41,11 +41,11 @@ def brute(rows, length, percent):
     return sorted((i, len(sets[i]), root[i], links[i]) for i in sets)
 
 
-@pytest.mark.parametrize("length,percent,block", [(3, 90, 2000), (5, 80, 2000), (3, 90, 4)])
-def test_matches_comparing_all_pairs(spark, length, percent, block):
+@pytest.mark.parametrize("length,percent,block,key_sets", [(3, 90, 2000, 4000), (5, 80, 2000, 4000), (3, 90, 4, 3), (5, 80, 4, 4000)])
+def test_matches_comparing_all_pairs(spark, length, percent, block, key_sets):
     rows = made_up(length + block)
     docs = spark.createDataFrame(rows, "doc_id long, text string, class string").repartition(3)
-    got = similar_documents(docs, length=length, percent=percent, block_sets=block)
+    got = similar_documents(docs, length=length, percent=percent, block_sets=block, key_sets=key_sets)
     assert sorted(tuple(r) for r in got.collect()) == brute(rows, length, percent)
 
 

@@ -8,8 +8,8 @@ verified on the sets themselves.
 To bring possible partners together without comparing everything, the contents of groups serve as
 keys. Sets that are similar enough differ in at most d n-grams. Hashed into d + 2 groups, two groups
 at least must agree, so every pair that counts shares a key. Equal sets are one class from the start.
-Classes that share keys form clusters, each searched with a tree of its own. A cluster too large for
-one task is cut into blocks, and every pair of blocks is searched once.
+Classes that share a key and have points close enough form clusters, each searched with a tree of its
+own. A cluster too large for one task is cut into blocks, and every pair of blocks is searched once.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ LEAF_SETS = 48
 LEAF_SHINGLES = 100_000
 # A cluster above either size is searched in blocks.
 BLOCK_SETS = 2_000
+# Classes with one key that are told apart by their points; beyond that all of them form one cluster.
+KEY_SETS = 4_000
 BLOCK_SHINGLES = 2_000_000
 
 # Sets are compared within ranges of sizes, each reaching 1.3 times as far as the one before.
@@ -94,10 +96,25 @@ def group_keys(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent
     return np.split(np.concatenate(keys)[order].view(np.int64), np.searchsorted(text[order], np.arange(1, len(first))))
 
 
+def count_vectors(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """How many n-grams of each of ``n`` sets fall into each group."""
+    group = (mix(hashes ^ np.uint64(0x2545F491)) % np.uint64(DIMENSIONS)).astype(np.int64)
+    return np.bincount(owner * DIMENSIONS + group, minlength=n * DIMENSIONS).reshape(n, DIMENSIONS)
+
+
+def can_link(shared, size_a, size_b, percent: int):
+    """Whether sets of these sizes can be linked if they share at most so many elements."""
+    return (100 + percent) * shared >= percent * (size_a + size_b)
+
+
 def describe_sets(documents: DataFrame, doc_id: str, text: str, length: int, percent: int) -> DataFrame:
-    """``n_shingles``, ``class`` (equal for equal sets) and ``keys`` of each document."""
+    """``n_shingles``, ``class`` (equal for equal sets), ``point`` (the count vector as 32-bit
+    integers) and ``keys`` of each document. Of equal sets in one task only the first has keys, so
+    many copies of a text do not multiply them."""
 
     def make():
+        seen: set[int] = set()
+
         def compute(part: pa.RecordBatch, texts: Texts) -> dict:
             owner, hashes = shingle_sets(Words(texts), length)
             sizes = np.bincount(owner, minlength=len(texts))
@@ -105,48 +122,109 @@ def describe_sets(documents: DataFrame, doc_id: str, text: str, length: int, per
             cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
             own = mix((total[cuts[1:]] - total[cuts[:-1]]) ^ mix(sizes.astype(np.uint64)))
             keys = group_keys(owner, hashes, sizes, percent)
+            for k, name in enumerate(own.tolist()):
+                if name in seen:
+                    keys[k] = keys[k][:0]
+                seen.add(name)
+            points = count_vectors(owner, hashes, len(texts)).astype("<i4")
             flat = pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype(np.int32), pa.array(np.concatenate(keys)))
-            return {"n_shingles": sizes, "class": own.view(np.int64), "keys": flat}
+            return {"n_shingles": sizes, "class": own.view(np.int64), "point": [p.tobytes() for p in points], "keys": flat}
 
         return compute
 
-    kinds = {"n_shingles": T.LongType(), "class": T.LongType(), "keys": T.ArrayType(T.LongType())}
+    kinds = {"n_shingles": T.LongType(), "class": T.LongType(), "point": T.BinaryType(), "keys": T.ArrayType(T.LongType())}
     return annotate(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), "text", ["doc_id"], kinds, make)
 
 
 def shared_keys(keyed: DataFrame, parts: int) -> DataFrame:
-    """Tie all classes with a common key together, as edges ``a``, ``b``.
+    """The rows ``key``, ``class`` whose key several classes have.
 
     The rows are sorted by key and class and read in order, so a key that very many classes share
     is spread over tasks, and none of them holds more than one row of it at a time.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, hub, border = None, None, True
+        last = None  # the row before, and whether it has been given out
         for batch in batches:
             if not batch.num_rows:
                 continue
             key, own = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            new = np.concatenate(([last is None or key[0] != last], key[1:] != key[:-1]))
-            hubs = np.concatenate(([hub if hub is not None else own[0]], own[new]))[np.cumsum(new)]
-            tied = np.flatnonzero(hubs != own)
-            yield _edges(own[tied], hubs[tied], np.full(len(tied), False), key[tied])
-            if border:  # the first key may go on from the task before
-                yield _edges(own[:1], own[:1], np.array([True]), key[:1])
-                border = False
-            last, hub = key[-1], hubs[-1]
+            # the first key may go on from the task before
+            held, given = (last[:2], last[2]) if last else ((key[0], own[0]), True)
+            key, own = np.append(held[0], key), np.append(held[1], own)
+            same = (key[1:] == key[:-1]) & (own[1:] != own[:-1])
+            keep = np.append(False, same) | np.append(same, False)
+            if last is None:
+                keep[0] = True
+            elif given:
+                keep[0] = False
+            yield pa.RecordBatch.from_arrays([pa.array(key[keep]), pa.array(own[keep])], ["key", "class"])
+            last = (key[-1], own[-1], bool(keep[-1]))
         if last is not None:  # and the last one in the task after
-            yield _edges(np.array([hub]), np.array([hub]), np.array([True]), np.array([last]))
+            yield pa.RecordBatch.from_arrays([pa.array([last[0]]), pa.array([last[1]])], ["key", "class"])
 
     ordered = keyed.select("key", "class").repartitionByRange(parts, "key", "class").sortWithinPartitions("key", "class")
-    found = stored(ordered.mapInArrow(run, "a long, b long, border boolean, key long").distinct(), "shared-keys")
-    ends = found.filter("border").select("key", "a")
-    across = ends.join(ends.groupBy("key").agg(F.min("a").alias("b")), "key").filter("a != b")
-    return found.filter("not border").select("a", "b").union(across.select("a", "b")).distinct()
+    return ordered.mapInArrow(run, "key long, class long")
+
+
+def _near(classes: np.ndarray, sizes: np.ndarray, points: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Sets tied by points that leave room for a link: the members of each group and its first."""
+    left = np.arange(len(classes))
+    while len(left) > 1:
+        root, left, open_ends, members = left[0], left[1:], [left[0]], []
+        while open_ends and len(left):
+            k = open_ends.pop()
+            close = can_link(np.minimum(points[left], points[k]).sum(1), sizes[left], sizes[k], percent)
+            open_ends += left[close].tolist()
+            members.append(left[close])
+            left = left[~close]
+        yield classes[np.concatenate(members)] if members else classes[:0], classes[root]
+
 
+def close_classes(shared: DataFrame, classes: DataFrame, parts: int, percent: int, key_sets: int = KEY_SETS) -> DataFrame:
+    """Edges ``a``, ``b`` between classes with a common key whose points leave room for a link,
+    directly or through others. Classes that merely quote the same passage stay apart."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[bytes] = set()  # near copies share many keys, each with the same classes
+
+        def tie(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+            own, sizes = np.concatenate([r[0] for r in rows]), np.concatenate([r[1] for r in rows])
+            name = own.tobytes()
+            if len(own) < 2 or name in seen:
+                return
+            if len(seen) > 50_000:
+                seen.clear()
+            seen.add(name)
+            points = np.frombuffer(b"".join(p for r in rows for p in r[2].to_pylist()), "<i4").reshape(len(own), DIMENSIONS)
+            for members, root in _near(own, sizes, points, percent):
+                if len(members):
+                    yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(np.full(len(members), root))], ["a", "b"])
+
+        rows, size, current, first = [], 0, None, None
+        for batch in batches:
+            key, own, sizes = (batch.column(k).to_numpy() for k in range(3))
+            cuts = [0, *(1 + np.flatnonzero(key[1:] != key[:-1])), len(key)]
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                if a == b:
+                    continue
+                if key[a] != current:
+                    if rows:
+                        yield from tie(rows)
+                    rows, size, current, first = [], 0, key[a], own[a]
+                size += b - a
+                if size <= key_sets:
+                    rows.append((own[a:b], sizes[a:b], batch.column(3).slice(a, b - a)))
+                else:  # too many to compare here: one cluster, without holding its rows
+                    for held in [*(r[0] for r in rows), own[a:b]]:
+                        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.full(len(held), first))], ["a", "b"])
+                    rows = []
+        if rows:
+            yield from tie(rows)
 
-def _edges(a, b, border, key) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, border, key)], ["a", "b", "border", "key"])
+    described = shared.join(classes.select("class", "n_shingles", "point"), "class")
+    ordered = described.select("key", "class", "n_shingles", "point").repartition(parts, "key").sortWithinPartitions("key", "class")
+    return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
 @dataclass
@@ -166,8 +244,7 @@ class CountTree:
         self.percent, self.hashes = percent, hashes
         self.first = np.searchsorted(owner, np.arange(n + 1))
         self.sizes = np.diff(self.first)
-        group = (mix(hashes ^ np.uint64(0x2545F491)) % np.uint64(DIMENSIONS)).astype(np.int64)
-        self.counts = np.bincount(owner * DIMENSIONS + group, minlength=n * DIMENSIONS).reshape(n, DIMENSIONS)
+        self.counts = count_vectors(owner, hashes, n)
 
     def build(self, members: np.ndarray) -> Node:
         """Split at the median of the widest coordinate until a leaf is small."""
@@ -179,8 +256,7 @@ class CountTree:
         return node
 
     def possible(self, shared, size_a, size_b):
-        """Whether sets of these sizes can be linked if they share at most so many elements."""
-        return (100 + self.percent) * shared >= self.percent * (size_a + size_b)
+        return can_link(shared, size_a, size_b, self.percent)
 
     def leaves(self, a: Node, b: Node) -> Iterator[tuple[Node, Node]]:
         """Pairs of leaves whose boxes leave room for a link; with a is b, each pair once."""
@@ -313,6 +389,7 @@ def similar_documents(
     percent: int = 80,
     block_sets: int = BLOCK_SETS,
     block_shingles: int = BLOCK_SHINGLES,
+    key_sets: int = KEY_SETS,
 ) -> DataFrame:
     """Link documents whose sets of word n-grams have a Jaccard similarity of ``percent`` or more.
 
@@ -324,10 +401,10 @@ def similar_documents(
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sets = stored(describe_sets(documents, doc_id, text, length, percent), "sets")
     full = sets.filter("n_shingles > 0")
-    classes = stored(full.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles")), "classes")
+    classes = stored(full.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"), F.max("point").alias("point")), "classes")
 
-    keyed = full.select("doc_id", "keys").join(classes.select("doc_id", "class"), "doc_id").select("class", F.explode("keys").alias("key"))
-    near = connected_components(shared_keys(keyed, parts))
+    shared = stored(shared_keys(full.select("class", F.explode("keys").alias("key")), parts), "shared-keys")
+    near = connected_components(close_classes(shared.distinct(), classes, parts, percent, key_sets))
     roots = near.select(F.col("component").alias("node"), "component").distinct()
     clusters = near.union(roots).select(F.col("node").alias("class"), F.col("component").alias("cluster"))
     members = _blocks(clusters.join(classes, "class"), block_sets, block_shingles)
