@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from tidewright.llm.components import connected_components
 from tidewright.llm.storage import stored
-from tidewright.llm.text import Texts, Words, annotate, mix
+from tidewright.llm.text import Texts, Words, annotate, mix, slices
 
 DIMENSIONS = 64
 LEAF_SETS = 48
@@ -34,7 +34,7 @@ LEAF_SHINGLES = 100_000
 BLOCK_SETS = 2_000
 # Classes with one key that are told apart by their points; beyond that all of them form one cluster.
 KEY_SETS = 4_000
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 # Sets are compared within ranges of sizes, each reaching 1.3 times as far as the one before.
 BOUNDS = np.unique(np.floor(1.3 ** np.arange(1, 90)).astype(np.int64))
@@ -310,7 +310,12 @@ def _link_block(classes: np.ndarray, copies: np.ndarray, second: np.ndarray, tex
     """The smallest class each class is tied to within the block, and the documents it links to.
     If some rows are ``second``, only pairs between the two sides are searched."""
     n = len(classes)
-    owner, hashes = shingle_sets(Words(Texts(texts)), length)
+    found, row = [], 0
+    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
+        owner, hashes = shingle_sets(Words(Texts(part.column(0))), length)
+        found.append((owner + row, hashes))
+        row += part.num_rows
+    owner, hashes = (np.concatenate(x) for x in zip(*found))
     tree = CountTree(owner, hashes, n, percent)
     if second.any():
         pairs = tree.links(tree.build(np.flatnonzero(~second)), tree.build(np.flatnonzero(second))) if not second.all() else ()
