@@ -34,6 +34,9 @@ LEAF_SHINGLES = 100_000
 BLOCK_SETS = 2_000
 # Classes with one key that are told apart by their points; beyond that all of them form one cluster.
 KEY_SETS = 4_000
+# Clusters are split once more by finer points, which also tell long texts apart.
+FINE_DIMENSIONS = 1024
+FINE_SETS = 20_000
 BLOCK_SHINGLES = 1_000_000
 
 # Sets are compared within ranges of sizes, each reaching 1.3 times as far as the one before.
@@ -96,10 +99,10 @@ def group_keys(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent
     return np.split(np.concatenate(keys)[order].view(np.int64), np.searchsorted(text[order], np.arange(1, len(first))))
 
 
-def count_vectors(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+def count_vectors(owner: np.ndarray, hashes: np.ndarray, n: int, dimensions: int = DIMENSIONS) -> np.ndarray:
     """How many n-grams of each of ``n`` sets fall into each group."""
-    group = (mix(hashes ^ np.uint64(0x2545F491)) % np.uint64(DIMENSIONS)).astype(np.int64)
-    return np.bincount(owner * DIMENSIONS + group, minlength=n * DIMENSIONS).reshape(n, DIMENSIONS)
+    group = (mix(hashes ^ np.uint64(0x2545F491)) % np.uint64(dimensions)).astype(np.int64)
+    return np.bincount(owner * dimensions + group, minlength=n * dimensions).reshape(n, dimensions)
 
 
 def can_link(shared, size_a, size_b, percent: int):
@@ -174,15 +177,17 @@ def _near(classes: np.ndarray, sizes: np.ndarray, points: np.ndarray, percent: i
         root, left, open_ends, members = left[0], left[1:], [left[0]], []
         while open_ends and len(left):
             k = open_ends.pop()
-            close = can_link(np.minimum(points[left], points[k]).sum(1), sizes[left], sizes[k], percent)
+            close = can_link(np.minimum(sizes[left], sizes[k]), sizes[left], sizes[k], percent)
+            sized = left[close]
+            close[close] = can_link(np.minimum(points[sized], points[k]).sum(1, dtype=np.int64), sizes[sized], sizes[k], percent)
             open_ends += left[close].tolist()
             members.append(left[close])
             left = left[~close]
         yield classes[np.concatenate(members)] if members else classes[:0], classes[root]
 
 
-def close_classes(shared: DataFrame, classes: DataFrame, parts: int, percent: int, key_sets: int = KEY_SETS) -> DataFrame:
-    """Edges ``a``, ``b`` between classes with a common key whose points leave room for a link,
+def close_classes(described: DataFrame, parts: int, percent: int, key_sets: int) -> DataFrame:
+    """Edges ``a``, ``b`` between classes with a common ``key`` whose ``point`` leaves room for a link,
     directly or through others. Classes that merely quote the same passage stay apart."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,7 +201,9 @@ def close_classes(shared: DataFrame, classes: DataFrame, parts: int, percent: in
             if len(seen) > 50_000:
                 seen.clear()
             seen.add(name)
-            points = np.frombuffer(b"".join(p for r in rows for p in r[2].to_pylist()), "<i4").reshape(len(own), DIMENSIONS)
+            points = np.frombuffer(b"".join(p for r in rows for p in r[2].to_pylist()), "<i4").reshape(len(own), -1)
+            if points.max() < 1 << 16:
+                points = points.astype(np.uint16)  # less memory to go through
             for members, root in _near(own, sizes, points, percent):
                 if len(members):
                     yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(np.full(len(members), root))], ["a", "b"])
@@ -222,11 +229,29 @@ def close_classes(shared: DataFrame, classes: DataFrame, parts: int, percent: in
         if rows:
             yield from tie(rows)
 
-    described = shared.join(classes.select("class", "n_shingles", "point"), "class")
     ordered = described.select("key", "class", "n_shingles", "point").repartition(parts, "key").sortWithinPartitions("key", "class")
     return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
+def fine_points(members: DataFrame, length: int) -> DataFrame:
+    """Points of ``FINE_DIMENSIONS`` for the texts of clusters."""
+
+    def make():
+        def compute(part: pa.RecordBatch, texts: Texts) -> dict:
+            owner, hashes = shingle_sets(Words(texts), length)
+            return {"point": [p.tobytes() for p in count_vectors(owner, hashes, len(texts), FINE_DIMENSIONS).astype("<i4")]}
+
+        return compute
+
+    return annotate(members, "text", ["key", "class", "n_shingles"], {"point": T.BinaryType()}, make)
+
+
+def _clusters(near: DataFrame) -> DataFrame:
+    """Every class of a component, its smallest one included, with the component as ``cluster``."""
+    roots = near.select(F.col("component").alias("node"), "component").distinct()
+    return near.union(roots).select(F.col("node").alias("class"), F.col("component").alias("cluster"))
+
+
 @dataclass
 class Node:
     """A box of count vectors: the largest count of each group, and the smallest set size."""
@@ -409,11 +434,13 @@ def similar_documents(
     classes = stored(full.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"), F.max("point").alias("point")), "classes")
 
     shared = stored(shared_keys(full.select("class", F.explode("keys").alias("key")), parts), "shared-keys")
-    near = connected_components(close_classes(shared.distinct(), classes, parts, percent, key_sets))
-    roots = near.select(F.col("component").alias("node"), "component").distinct()
-    clusters = near.union(roots).select(F.col("node").alias("class"), F.col("component").alias("cluster"))
-    members = _blocks(clusters.join(classes, "class"), block_sets, block_shingles)
+    described = shared.distinct().join(classes.select("class", "n_shingles", "point"), "class")
+    coarse = _clusters(connected_components(close_classes(described, parts, percent, key_sets)))
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    inside = coarse.join(classes, "class").select("doc_id", "class", "n_shingles", F.col("cluster").alias("key"))
+    pointed = stored(fine_points(texts.join(inside, "doc_id"), length), "points")
+    clusters = _clusters(connected_components(close_classes(pointed, parts, percent, FINE_SETS)))
+    members = _blocks(clusters.join(classes, "class"), block_sets, block_shingles)
     found = stored(link_clusters(texts.join(members, "doc_id"), parts, length, percent), "links")
 
     tied = connected_components(found, "class", "tied")
