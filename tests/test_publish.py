@@ -1,10 +1,13 @@
 """Slugs, export validation, Shapefile bundles and tile pyramids against direct checks."""
 
 import io
+import json
 import math
 import re
+import struct
 import zipfile
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,8 +79,6 @@ def _zip_reason(blob: bytes) -> str:
 
 
 def _geojson_reason(blob: bytes) -> tuple[str, int]:
-    import json
-
     try:
         doc = json.loads(blob.decode("utf-8"))
     except ValueError:
@@ -109,6 +110,52 @@ def test_shapefile_names():
     assert all(len(n) <= 10 for n in names) and len(set(names[5:])) == 101
 
 
+def test_shapefile_names_are_unique():
+    assert X.shapefile_names(["keterangan_a", "keterangan"]) == ["keterang01", "keterangan"]
+    assert X.shapefile_names(["KAB", "kab", "kab01"]) == ["kab", "kab02", "kab01"]
+
+
+def test_bundles_hold_every_geometry_and_value(spark, tmp_path):
+    schema = (
+        "ogc_fid long, region string, remark string, wide double, exact decimal(38,18), "
+        "geometry struct<type string, coords array<array<array<array<double>>>>, part_types array<string>>"
+    )
+    frame = ("Polygon", [[_square(0.0, 0.0, 4.0, 4.0), _square(1.0, 1.0, 2.0, 2.0)]], None)
+    line = ("LineString", [[[[0.0, 0.0], [1.0, 2.0], [3.0, 1.0]]]], None)
+    point = ("Point", [[[[5.0, 6.0, 7.0]]]], None)
+    text = "é" * 200  # made-up text of 400 bytes
+    rows = [
+        (1, "a b", text, 1e25, Decimal("1.5"), frame),
+        (2, "a b", None, -0.1, Decimal("12345678901234567890.123456789012345678"), line),
+        (3, "a b", "", None, None, point),
+        (4, "a b", "x", 2.0, None, None),
+        (5, "a/b", "x", 2.0, None, point),
+    ]
+    manifest = {r.region: r for r in X.export_bundles(spark.createDataFrame(rows, schema), str(tmp_path), "t").collect()}
+    assert manifest["a b"].path != manifest["a/b"].path
+    assert (manifest["a b"].rows, manifest["a b"].cut_values, manifest["a/b"].cut_values) == (4, 2, 0)
+    with zipfile.ZipFile(manifest["a b"].path) as bundle:
+        files = {name.split("part-00000")[1]: bundle.read(name) for name in bundle.namelist()}
+    assert [shapefile.read_dbf_count(files[f"{layer}.dbf"]) for layer in ("", "_lines", "_points")] == [4, 1, 1]
+    assert _vertices(files[".shp"], 1)[:5] == [(0.0, 0.0), (0.0, 4.0), (4.0, 4.0), (4.0, 0.0), (0.0, 0.0)]
+    assert _vertices(files["_lines.shp"], 1) == [(0.0, 0.0), (1.0, 2.0), (3.0, 1.0)]
+    assert _vertices(files["_points.shp"], 0) == [(5.0, 6.0)]
+    assert all(len(files[f"{layer}.shp"]) == 2 * struct.unpack(">i", files[f"{layer}.shp"][24:28])[0] for layer in ("", "_lines", "_points"))
+    assert b" 1e+25" in files[".dbf"] and b" 1.5" in files[".dbf"] and b" -0.1" in files[".dbf"]
+    full = [json.loads(line) for line in files["_full-values.jsonl"].splitlines()]
+    assert full == [
+        {"record": 1, "column": "remark", "value": text},
+        {"record": 2, "column": "exact", "value": "12345678901234567890.123456789012345678"},
+    ]
+
+
+def _vertices(shp: bytes, parted: int) -> list[tuple[float, float]]:
+    """Vertices of the first record; ``parted`` shapes list where their parts start."""
+    counts = struct.unpack_from(f"<{1 + parted}i", shp, 144)
+    at = 144 + 4 * len(counts) + (4 * counts[0] if parted else 0)
+    return [struct.unpack_from("<2d", shp, at + 16 * i) for i in range(counts[-1])]
+
+
 def test_export_bundles_read_back(spark, sf001, tmp_path):
     src = publish.year_rows_with_geometry(spark, sf001, "existing", 2025)
     manifest = X.export_bundles(src, str(tmp_path / "shp"), "existing_2025", shard_rows=7).collect()
@@ -117,7 +164,7 @@ def test_export_bundles_read_back(spark, sf001, tmp_path):
         per_region[m.region].append(m)
         with zipfile.ZipFile(m.path) as zf:
             members = zf.namelist()
-            assert {n.rsplit(".", 1)[-1] for n in members} == {"shp", "shx", "dbf", "prj", "cpg"}
+            assert {n.rsplit(".", 1)[-1] for n in members} == {"shp", "shx", "dbf", "prj", "cpg"} | ({"jsonl"} if m.cut_values else set())
             assert shapefile.read_dbf_count(zf.read(next(n for n in members if n.endswith(".dbf")))) == m.rows
             assert zf.read(next(n for n in members if n.endswith(".cpg"))) == b"UTF-8"
         assert m.rows <= 7

@@ -6,19 +6,25 @@
   writes its own part file.
 * :func:`export_bundles` numbers the rows of each region (without a per-region window, see
   :func:`tidewright.operators.ids.group_positions`), cuts them into shards of bounded size
-  and lets one Arrow task encode and write each shard's zipped Shapefile.
+  and lets one task write each shard's zipped Shapefile, one Arrow batch after another.
 """
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import re
+import shutil
+import tempfile
 import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidewright.functions import geometry as G
 from tidewright.operators.ids import group_positions
@@ -30,21 +36,23 @@ SHARD_ROWS = 50_000
 
 
 def shapefile_names(columns: list[str]) -> list[str]:
-    """Attribute names of at most 10 characters, unique in column order.
+    """Attribute names of at most 10 characters, all different, for columns in this order.
 
-    Names are lower-cased. One of 10 characters or fewer is kept. A longer one becomes its
-    first 10 characters; if an earlier column already has that name, its first 8 plus
-    ``01``, ``02`` ... is used, and past 99 its first 7 plus three digits.
+    Names are lower-cased. One of 10 characters or fewer is kept, whatever comes before it. A
+    longer one becomes its first 10 characters; if that name is taken, its first 8 plus ``01``,
+    ``02`` ... is used, and past 99 its first 7 plus three digits. Columns that differ only in
+    case are numbered in the same way.
     """
+    lowered = [name.lower() for name in columns]
+    kept = {name for name in lowered if len(name) <= 10}
     used: set[str] = set()
     out = []
-    for name in columns:
-        low = name.lower()
-        candidate = low if len(low) <= 10 else low[:10]
-        counter = 1
-        while len(low) > 10 and candidate in used:
-            candidate = f"{low[:8]}{counter:02d}" if counter <= 99 else f"{low[:7]}{counter:03d}"
+    for name in lowered:
+        candidate, counter = name[:10], 0
+        while candidate in used or (candidate in kept and candidate != name):
             counter += 1
+            digits = f"{counter:02d}"
+            candidate = name[: 10 - len(digits)] + digits
         used.add(candidate)
         out.append(candidate)
     return out
@@ -137,41 +145,45 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("shard", T.IntegerType()),
         T.StructField("rows", T.LongType()),
         T.StructField("size", T.LongType()),
+        T.StructField("cut_values", T.LongType()),
         T.StructField("path", T.StringType()),
     ]
 )
 
 
-def _safe(text: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_-]+", "_", text or "none")
+def file_part(region: str | None) -> str:
+    """A region's name in file names; a hash tells apart names that differ in other characters."""
+    plain = re.sub(r"[^A-Za-z0-9_-]+", "_", region or "none")
+    return plain if plain == region else f"{plain}-{hashlib.sha256(repr(region).encode()).hexdigest()[:8]}"
 
 
 def _bundle_writer(out: str, prefix: str, names: list[str], kinds: list[str], attrs: list[str], geometry: str):
-    def write(table: pa.Table) -> pa.Table:
-        region = table.column("region")[0].as_py()
-        shard = table.column("_shard")[0].as_py()
-        stem = f"{prefix}_{_safe(region)}_part-{shard:05d}"
-        geoms = table.column(geometry).to_pylist()
-        rows = list(zip(*[table.column(a).to_pylist() for a in attrs])) if attrs else [()] * table.num_rows
-        blob = shapefile.encode_bundle(stem, geoms, names, kinds, rows)
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        region, shard = first.column("region")[0].as_py(), first.column("_shard")[0].as_py()
+        stem = f"{prefix}_{file_part(region)}_part-{shard:05d}"
         target = f"{out.rstrip('/')}/{stem}.zip"
         filesystem, file_path = pafs.FileSystem.from_uri(target if "://" in target else f"file://{target}")
         filesystem.create_dir(file_path.rsplit("/", 1)[0], recursive=True)
         # Written under a unique name and renamed when complete, so a task lost mid-write
         # never leaves a truncated bundle under the published name.
         partial = f"{file_path}.partial-{uuid.uuid4().hex}"
-        with filesystem.open_output_stream(partial) as stream:
-            stream.write(blob)
-        filesystem.move(partial, file_path)
-        return pa.table(
-            {
-                "region": [region],
-                "shard": pa.array([shard], pa.int32()),
-                "rows": pa.array([table.num_rows], pa.int64()),
-                "size": pa.array([len(blob)], pa.int64()),
-                "path": [target],
+        with shapefile.BundleWriter(stem, names, kinds) as bundle, tempfile.TemporaryFile() as packed:
+            for batch in itertools.chain([first], batches):
+                columns = [batch.column(a).to_pylist() for a in attrs]
+                for i, shape in enumerate(batch.column(geometry).to_pylist()):
+                    bundle.add(shape, tuple(c[i] for c in columns))
+            bundle.write(packed)
+            size = packed.seek(0, 2)
+            packed.seek(0)
+            with filesystem.open_output_stream(partial) as stream:
+                shutil.copyfileobj(packed, stream)
+            row = {
+                "region": region, "shard": shard, "rows": bundle.rows, "size": size,
+                "cut_values": bundle.cut_values, "path": target,
             }
-        )
+        filesystem.move(partial, file_path)
+        yield pa.RecordBatch.from_pylist([row], schema=to_arrow_schema(MANIFEST_SCHEMA))
 
     return write
 
@@ -187,8 +199,10 @@ def export_bundles(
     """Write one zipped Shapefile per region and shard of at most ``shard_rows`` rows.
 
     ``df`` is a feature table with ``region`` and ``geometry``; its attributes go through
-    :func:`shapefile_view`. Returns the lazy manifest ``(region, shard, rows, size, path)``;
-    evaluating it writes the files. Names are deterministic, so a rerun overwrites them.
+    :func:`shapefile_view`. Returns the lazy manifest ``(region, shard, rows, size, cut_values,
+    path)``, where ``cut_values`` counts the values that are too long for the attribute table
+    and stand in full beside it (see :mod:`tidewright.sinks.shapefile`). Evaluating it writes the
+    files. Names are deterministic, so a rerun overwrites them.
     """
     order = order or ["ogc_fid"]
     view = shapefile_view(df, geometry)
@@ -196,5 +210,6 @@ def export_bundles(
     kinds = [shapefile.column_kind(view.schema[c].dataType.simpleString()) for c in attrs]
     positioned = group_positions(view, ["region"], order, pos_col="_pos")
     sharded = positioned.withColumn("_shard", (F.col("_pos") / F.lit(shard_rows)).cast("int")).drop("_pos")
-    writer = _bundle_writer(out, prefix, attrs, kinds, attrs, geometry)
+    names = shapefile_names([re.sub(r"[^\x21-\x7e]", "_", a) for a in attrs])
+    writer = _bundle_writer(out, prefix, names, kinds, attrs, geometry)
     return sharded.groupBy("region", "_shard").applyInArrow(writer, MANIFEST_SCHEMA)
