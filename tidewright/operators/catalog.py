@@ -63,7 +63,7 @@ def backfill_status(matrix: DataFrame, policy: str, compiled_year: int, force: b
     if policy == "both":
         return (
             F.when(F.col("year") == compiled_year, F.lit("skipped"))
-            .when(shp_e & shp_p, F.lit("complete"))
+            .when(F.lit(not force) & shp_e & shp_p, F.lit("complete"))
             .when(~(tiles_e & tiles_p), F.lit("no_tiles"))
             .otherwise(F.lit("convert"))
         )

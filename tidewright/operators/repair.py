@@ -169,3 +169,20 @@ def repair_geometries(df: DataFrame, geometry: str = "geometry", require_rows: b
     if require_rows and out.filter(F.col("outcome") != "dropped").isEmpty():
         raise NoFeaturesLeft("no polygon remains after repair")
     return out
+
+
+def make_polygonal(df: DataFrame, geometry: str = "geometry") -> DataFrame:
+    """Make every geometry a valid MultiPolygon.
+
+    Adds ``outcome`` and ``area`` in square degrees: 'kept' for a valid polygon, 'repaired' for
+    one that needed the zero-width buffer, 'buffered' for a point or line, 'dropped' (NULL
+    geometry, area 0) where no polygon remains.
+    """
+    coerced = coerce_to_polygons(df, geometry).drop("width", "area").withColumnRenamed("outcome", "_coerced")
+    outcome = (
+        F.when((F.col("_coerced") == "buffered") & (F.col("outcome") != "dropped"), F.lit("buffered"))
+        .when(F.col("outcome") == "valid", F.lit("kept"))
+        .otherwise(F.col("outcome"))
+    )
+    repaired = repair_geometries(coerced, geometry, require_rows=False)
+    return repaired.select(*df.columns, outcome.alias("outcome"), F.col("area_after").alias("area"))

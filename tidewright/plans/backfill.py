@@ -8,46 +8,42 @@
    (fragments regrouped by feature id), make them valid polygons (the zero-width buffer also
    dissolves the clipped pieces into one shape), write zipped Shapefile bundles, validate
    them, and upsert the catalog with the validated downloads.
+
+:func:`rebuild_downloads` publishes in the same way from the lines of a tile decoder, for years
+that may have downloads already.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewright.functions import geometry as G
 from tidewright.functions import names
 from tidewright.operators import catalog as C
 from tidewright.operators import repair as R
 from tidewright.operators import tiles as TL
 from tidewright.plans import catalog as catalog_plan
+from tidewright.plans.catalog import COMPILED_YEAR
 from tidewright.plans.publish import write_bundles
 from tidewright.session import run_dir
 from tidewright.sinks.store import SnapshotTable, path_exists
 from tidewright.sources.artifacts import list_files, scan_artifacts
+from tidewright.sources.geojson import feature_geometry, salvage_features
 from tidewright.tables import read_table
 
 THEMES = C.THEMES
 
 
-def year_actions(files: DataFrame, spark: SparkSession, start: int, end: int) -> DataFrame:
-    """``(year, action)`` for ``start..end`` under the policy that needs both themes."""
-    scanned = scan_artifacts(files)
-    flags = []
-    for t in THEMES:
-        flags.append(F.bool_or((F.col("theme") == t) & (F.col("format") == "tiles")).alias(f"tiles_{t}"))
-        flags.append(
-            F.bool_or((F.col("theme") == t) & (F.col("format") == "shp") & F.col("path").endswith(".zip")).alias(f"shp_{t}")
-        )
-    per_year = scanned.groupBy("year").agg(*flags)
-    years = C.year_range(spark, start, end).join(per_year, "year", "left").fillna(False)
-    action = (
-        F.when(F.col("shp_existing") & F.col("shp_potensi"), F.lit("complete"))
-        .when(~(F.col("tiles_existing") & F.col("tiles_potensi")), F.lit("no_tiles"))
-        .otherwise(F.lit("convert"))
-    )
-    return years.select("year", action.alias("action"))
+def year_actions(
+    files: DataFrame, spark: SparkSession, start: int, end: int, policy: str = "both", force: bool = False
+) -> DataFrame:
+    """``(year, action)`` for ``start..end`` under a policy of :func:`~tidewright.operators.catalog.backfill_status`."""
+    matrix = C.artifact_matrix(files, C.year_range(spark, start, end))
+    return matrix.select("year", C.backfill_status(matrix, policy, COMPILED_YEAR, force).alias("action"))
 
 
 def recovered_features(fragments: DataFrame, theme: str, year: int) -> DataFrame:
@@ -69,22 +65,31 @@ def property_columns(recovered: DataFrame) -> list[str]:
     return sorted(chosen.values())
 
 
-def stage_recovered(spark: SparkSession, fragments: DataFrame, theme: str, year: int, out: str) -> DataFrame:
-    """Recover one theme-year's features and write them once to the job's staging folder."""
-    staged = f"{out}/staging/{theme}_{year}"
-    recovered_features(fragments, theme, year).write.mode("overwrite").parquet(staged)
+def stage_polygons(spark: SparkSession, features: DataFrame, staged: str) -> DataFrame:
+    """Make recovered features polygonal and write them once; dropped ones stay as a report."""
+    R.make_polygonal(features).write.mode("overwrite").parquet(staged)
     return spark.read.parquet(staged)
 
 
-def export_year(spark: SparkSession, recovered: DataFrame, theme: str, year: int, out: str) -> DataFrame:
-    """Repair the recovered features and write their bundles; return the bundle manifest."""
-    keys = property_columns(recovered)
+def export_year(spark: SparkSession, staged: DataFrame, theme: str, year: int, out: str) -> None:
+    """Write the bundles of one theme and year, with every attribute of its features."""
+    kept = staged.filter(F.col("outcome") != "dropped")
+    keys = property_columns(kept)
     attrs = [F.get_json_object("properties", f"$.{k}").alias(k) for k in keys]
     region = F.coalesce(F.get_json_object("properties", "$.region"), F.get_json_object("properties", "$.bpdas"), F.lit("all"))
-    rows = recovered.select("feature_id", region.alias("region"), "geometry", *attrs)
-    repaired = R.repair_geometries(rows).filter(F.col("outcome") != "dropped")
-    shaped = repaired.drop("valid_before", "outcome", "area_before", "area_after")
-    return write_bundles(spark, shaped, f"{out}/files/{year}/{theme}", f"{theme}_{year}", ["feature_id"])
+    rows = kept.select("feature_id", region.alias("region"), "geometry", *attrs)
+    write_bundles(spark, rows, f"{out}/files/{year}/{theme}", f"{theme}_{year}", ["feature_id"])
+
+
+def each_year(spark: SparkSession, years: list[int], publish: Callable[[int], None], out: str) -> None:
+    """Run ``publish`` for every year; a failing year is reported and the others still run."""
+    errors = []
+    for year in years:
+        try:
+            publish(year)
+        except Exception as exc:
+            errors.append((year, f"{type(exc).__name__}: {exc}"))
+    spark.createDataFrame(errors, "year int, error string").write.mode("overwrite").parquet(f"{out}/reports/errors")
 
 
 def backfill_years(
@@ -94,36 +99,77 @@ def backfill_years(
     end: int,
     out: str,
     as_of: dt.datetime | None = None,
+    policy: str = "both",
+    force: bool = False,
 ) -> DataFrame:
     """Run the backfill of ``start..end`` into ``out``; returns ``(year, theme, action,
-    features)`` read back from the job's report."""
+    features)`` read back from the job's report.
+
+    Policy 'both' converts years with tiles of both themes, 'any' those with tiles of one;
+    ``force`` also converts years that have their downloads.
+    """
     as_of = as_of or dt.datetime.now().replace(microsecond=0)
     files = read_table(spark, root, "artifact_files").select("path", "modification_time", "length", "content")
     if path_exists(spark, f"{out}/files"):
         files = files.unionByName(list_files(spark, f"{out}/files", with_content=True))
-    actions = {r.year: r.action for r in year_actions(files, spark, start, end).collect()}
+    actions = {r.year: r.action for r in year_actions(files, spark, start, end, policy, force).collect()}
     fragments = read_table(spark, root, "tile_fragments")
-    report, errors = [], []
     R.ensure_kernels(spark)  # a broken setup fails the job instead of every year
-    for year in sorted(actions):
-        counts = {t: 0 for t in THEMES}
-        if actions[year] == "convert":
-            try:
-                recovered = {t: stage_recovered(spark, fragments, t, year, out) for t in THEMES}
-                counts = {t: rows.count() for t, rows in recovered.items()}
-                for theme in THEMES:
-                    if counts[theme]:
-                        export_year(spark, recovered[theme], theme, year, out)
-            except Exception as exc:  # one failing year is reported; the others still run
-                errors.append((year, f"{type(exc).__name__}: {exc}"))
-        report += [(year, t, actions[year], counts[t]) for t in THEMES]
+    counts = {(year, theme): 0 for year in sorted(actions) for theme in THEMES}
+
+    def publish(year: int) -> None:
+        staged = {t: stage_polygons(spark, recovered_features(fragments, t, year), f"{out}/staging/{t}_{year}") for t in THEMES}
+        counts.update({(year, t): rows.count() for t, rows in staged.items()})
+        for theme, rows in staged.items():
+            if counts[year, theme]:
+                export_year(spark, rows, theme, year, out)
+
+    each_year(spark, [year for year in sorted(actions) if actions[year] == "convert"], publish, out)
     publish_validated(spark, root, out, as_of)
+    report = [(year, theme, actions[year], n) for (year, theme), n in counts.items()]
     schema = "year int, theme string, action string, features bigint"
     spark.createDataFrame(report, schema).write.mode("overwrite").parquet(f"{out}/reports/actions")
-    spark.createDataFrame(errors, "year int, error string").write.mode("overwrite").parquet(f"{out}/reports/errors")
     return spark.read.parquet(f"{out}/reports/actions")
 
 
+def rebuild_downloads(
+    spark: SparkSession, root: str, start: int, end: int, out: str, as_of: dt.datetime | None = None
+) -> DataFrame:
+    """Rebuild the downloads of ``start..end`` from the tile decoder's output lines.
+
+    Every theme and year with a tile archive is rebuilt, whether or not it has downloads. Returns
+    one row per feature with its ``outcome`` and ``area``; lines that cannot be read, features
+    that were dropped and years that failed are listed under ``{out}/reports``.
+    """
+    as_of = as_of or dt.datetime.now().replace(microsecond=0)
+    archives = scan_artifacts(read_table(spark, root, "artifact_files")).filter(
+        (F.col("format") == "tiles") & F.col("path").endswith(".pmtiles") & F.col("year").between(start, end)
+    )
+    lines = read_table(spark, root, "decoder_lines").join(archives.select("year", "theme"), ["year", "theme"], "left_semi")
+    found, rejects = salvage_features(lines)
+    rejects.write.mode("overwrite").parquet(f"{out}/reports/unreadable")
+    features = found.select(
+        F.col("line_id").alias("feature_id"), "year", "theme", "ogc_fid", "bpdas",
+        F.to_json(F.try_variant_get("doc", "$.properties", "variant")).alias("properties"),
+        feature_geometry(F.col("doc")).alias("geometry"),
+    )
+    empty = G.vertex_count("geometry") == 0
+    staged = stage_polygons(spark, features.withColumn("geometry", F.when(~empty, F.col("geometry"))), f"{out}/staging/decoded")
+    staged.filter(F.col("outcome") == "dropped").drop("geometry").write.mode("overwrite").parquet(f"{out}/reports/dropped")
+
+    def publish(year: int) -> None:
+        for theme in THEMES:
+            rows = staged.filter((F.col("year") == year) & (F.col("theme") == theme))
+            if not rows.filter(F.col("outcome") != "dropped").isEmpty():
+                export_year(spark, rows, theme, year, out)
+
+    each_year(spark, list(range(start, end + 1)), publish, out)
+    publish_validated(spark, root, out, as_of)
+    return staged.filter(F.col("outcome") != "dropped").select(
+        F.col("feature_id").alias("line_id"), F.col("year").cast("int").alias("year"), "theme", "ogc_fid", "bpdas", "outcome", "area"
+    )
+
+
 def publish_validated(spark: SparkSession, root: str, out: str, as_of: dt.datetime) -> None:
     """Validate every bundle the job wrote and upsert the catalog with the valid ones."""
     if not path_exists(spark, f"{out}/files"):
@@ -146,3 +192,7 @@ def publish_validated(spark: SparkSession, root: str, out: str, as_of: dt.dateti
 def run_backfill_years(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "backfill")
     return backfill_years(spark, root, 2019, 2024, out, as_of=catalog_plan.DEFAULT_AS_OF)
+
+
+def run_rebuild_downloads(spark: SparkSession, root: str) -> DataFrame:
+    return rebuild_downloads(spark, root, 2019, 2024, run_dir(spark, "rebuild"), as_of=catalog_plan.DEFAULT_AS_OF)

@@ -11,8 +11,8 @@ WITH a AS (
     FROM artifact_files WHERE regexp_matches(path, '^.*/(\d{4})/(existing|potensi)/(tiles|shp|gdb|geojson)/([^/]+)$')),
 y AS (
     SELECT r.range::INT AS year,
-      coalesce(bool_or(theme = 'existing' AND format = 'tiles'), false) AS te,
-      coalesce(bool_or(theme = 'potensi' AND format = 'tiles'), false) AS tp,
+      coalesce(bool_or(theme = 'existing' AND format = 'tiles' AND path LIKE '%.pmtiles'), false) AS te,
+      coalesce(bool_or(theme = 'potensi' AND format = 'tiles' AND path LIKE '%.pmtiles'), false) AS tp,
       coalesce(bool_or(theme = 'existing' AND format = 'shp' AND path LIKE '%.zip'), false) AS se,
       coalesce(bool_or(theme = 'potensi' AND format = 'shp' AND path LIKE '%.zip'), false) AS sp
     FROM range(2019, 2025) r LEFT JOIN a ON a.year = r.range GROUP BY r.range),

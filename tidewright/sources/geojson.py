@@ -57,6 +57,25 @@ def read_geojson(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return features, rejects
 
 
+def feature_geometry(doc: Column) -> Column:
+    """The geometry of a parsed Feature as the library's geometry struct; no coordinates when they
+    do not have the nesting of their type, or for a collection of geometries."""
+
+    def coordinates(nesting: str) -> Column:
+        return F.try_variant_get(doc, "$.geometry.coordinates", nesting)
+
+    vertex, line, rings = "array<double>", "array<array<double>>", "array<array<array<double>>>"
+    kind = F.try_variant_get(doc, "$.geometry.type", "string")
+    coords = (
+        F.when(kind == "Point", F.array(F.array(F.array(coordinates(vertex)))))
+        .when(kind.isin("MultiPoint", "LineString"), F.array(F.array(coordinates(line))))
+        .when(kind.isin("MultiLineString", "Polygon"), F.array(coordinates(rings)))
+        .when(kind == "MultiPolygon", coordinates(f"array<{rings}>"))
+    )
+    nothing = F.lit(None).cast("array<string>")
+    return F.struct(kind.alias("type"), coords.alias("coords"), nothing.alias("part_types"))
+
+
 def read_geojson_lines(spark: SparkSession, path: str) -> DataFrame:
     """Line-delimited GeoJSON (one Feature per line) as text rows; splits across tasks."""
     return spark.read.text(path).withColumnRenamed("value", "line")
