@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from tidewright.llm import similar
 from tidewright.llm.components import connected_components
 from tidewright.llm.similar import keep_one_of_each, similar_documents
 
@@ -64,3 +65,15 @@ def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, k) for k in range(101, 140)] + [(200, 200), (300, 301), (301, 300)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(1, 61)}, **{k: 100 for k in range(101, 140)}, 301: 300}
+
+
+def test_common_shingles_come_last_and_no_link_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(similar, "COMMON_SHARE", 1.0)
+    rows = made_up(11)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, class string")
+    common = similar.common_shingles(docs, 5)
+    assert 0 < len(common) and (np.diff(common) > 0).all()
+    owner, hashes = np.zeros(10, np.int64), np.arange(10, dtype=np.uint64)
+    keys = similar.first_shingles(owner, hashes, np.array([10]), 80, np.arange(8, dtype=np.uint64))
+    assert keys[0].tolist() == [8, 9, 0]
+    assert sorted(tuple(r) for r in similar_documents(docs).collect()) == brute(rows, 5, 80)

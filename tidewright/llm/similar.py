@@ -5,9 +5,11 @@ share at most the sum of the smaller coordinates, which bounds their similarity
 compared; over the boxes of an R-tree the same bound rules out whole leaves. Pairs that survive are
 verified on the sets themselves.
 
-To bring possible partners together without comparing everything, the contents of groups serve as
-keys. Sets that are similar enough differ in at most d n-grams. Hashed into d + 2 groups, two groups
-at least must agree, so every pair that counts shares a key. Equal sets are one class from the start.
+To bring possible partners together without comparing everything, some n-grams of a set serve as keys.
+All n-grams have one order, and a set gives its first ones: as many as it may lack in a linked set, and
+one more. Two linked sets have the first n-gram that they share among those. Any order finds every pair;
+this one puts n-grams that many texts have last, so that quoted passages rarely become keys. Equal sets
+are one class from the start.
 Classes that share a key and have points close enough form clusters, each searched with a tree of its
 own. A cluster too large for one task is cut into blocks, and every pair of blocks is searched once.
 """
@@ -39,8 +41,11 @@ FINE_DIMENSIONS = 1024
 FINE_SETS = 20_000
 BLOCK_SHINGLES = 1_000_000
 
-# Sets are compared within ranges of sizes, each reaching 1.3 times as far as the one before.
-BOUNDS = np.unique(np.floor(1.3 ** np.arange(1, 90)).astype(np.int64))
+# N-grams that several texts of a sample have come last in the order of keys: at most this many, the most
+# common ones (8 bytes each). The choice affects the work to do, never the pairs found.
+COMMON_SHARE = 1 / 32
+COMMON_TEXTS = 3
+COMMON_SHINGLES = 1_000_000
 
 
 def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,40 +68,31 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], found[new]
 
 
-def largest_difference(size: int, percent: int) -> int:
-    """By how many elements a set of ``size`` and a linked one at least as large can differ."""
-    return (100 - percent) * size // percent
-
-
-def group_keys(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int) -> list[np.ndarray]:
-    """For each text, the keys of which any linked text with another set shares one."""
-    level = np.searchsorted(BOUNDS, sizes, side="right")
-    lowest = np.searchsorted(BOUNDS, -(-percent * sizes // 100), side="right")
-    keys, owners = [], []
-    first = np.searchsorted(owner, np.arange(len(sizes)))
-    for back in range(int((level - lowest).max(initial=0)) + 1):
-        # the smaller set of a pair decides on the level, so a text also serves lower ones
-        own = level - back
-        most = largest_difference(BOUNDS[np.minimum(own, len(BOUNDS) - 1)] - 1, percent)
-        groups = np.where((own >= lowest) & (most > 0) & (sizes > 0), most + 2, 0)
-        base = np.cumsum(groups) - groups
-        used = groups[owner] > 0
-        texts, values = owner[used], hashes[used]
-        place = base[texts] + (mix(values ^ np.uint64(0x5851F42D)) % groups[texts].astype(np.uint64)).astype(np.int64)
-        content = np.zeros(int(groups.sum()), np.uint64)
-        np.add.at(content, place, mix(values))
-        filled = np.bincount(place, minlength=len(content)) > 0
-        text = np.repeat(np.arange(len(sizes)), groups)
-        # one empty group may agree by chance where the other agreement is real; with more, all count
-        empty = np.bincount(text[~filled], minlength=len(sizes))
-        chosen = filled | (empty > 1)[text]
-        number = (np.arange(len(content)) - base[text]).astype(np.uint64)
-        salt = mix(own[text].astype(np.uint64) * np.uint64(1 << 32) + number)
-        keys.append(mix(content + salt)[chosen])
-        owners.append(text[chosen])
-    text = np.concatenate(owners)
-    order = np.argsort(text, kind="stable")
-    return np.split(np.concatenate(keys)[order].view(np.int64), np.searchsorted(text[order], np.arange(1, len(first))))
+def common_shingles(texts: DataFrame, length: int) -> np.ndarray:
+    """Sorted hashes of the n-grams that most texts of a sample of ``texts`` have."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hashes = shingle_sets(Words(Texts(part.column(0))), length)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64))], ["shingle"])
+
+    counted = texts.select("text").sample(COMMON_SHARE, seed=1).mapInArrow(run, "shingle long").groupBy("shingle").count()
+    top = counted.filter(F.col("count") >= COMMON_TEXTS).orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES)
+    return np.sort(top.select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
+def first_shingles(owner: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, percent: int, common: np.ndarray) -> list[np.ndarray]:
+    """For each text, the n-grams of which any linked text with another set has one among its own."""
+    late = np.zeros(len(hashes), bool)
+    if len(common):
+        late = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes
+    order = np.argsort(2 * owner + late, kind="stable")  # by hash within each part already
+    cuts = np.cumsum(sizes) - sizes
+    # the smallest sets are linked with equal ones only
+    most = np.where(can_link(sizes, sizes, sizes + 1, percent), sizes - -(-percent * sizes // 100) + 1, 0)
+    chosen = np.arange(len(owner)) - cuts[owner] < most[owner]
+    return np.split(hashes[order][chosen].view(np.int64), np.cumsum(most)[:-1])
 
 
 def count_vectors(owner: np.ndarray, hashes: np.ndarray, n: int, dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -110,10 +106,11 @@ def can_link(shared, size_a, size_b, percent: int):
     return (100 + percent) * shared >= percent * (size_a + size_b)
 
 
-def describe_sets(documents: DataFrame, doc_id: str, text: str, length: int, percent: int) -> DataFrame:
+def describe_sets(texts: DataFrame, length: int, percent: int) -> DataFrame:
     """``n_shingles``, ``class`` (equal for equal sets), ``point`` (the count vector as 32-bit
     integers) and ``keys`` of each document. Of equal sets in one task only the first has keys, so
     many copies of a text do not multiply them."""
+    common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, length))
 
     def make():
         seen: set[int] = set()
@@ -124,7 +121,7 @@ def describe_sets(documents: DataFrame, doc_id: str, text: str, length: int, per
             total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))))
             cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
             own = mix((total[cuts[1:]] - total[cuts[:-1]]) ^ mix(sizes.astype(np.uint64)))
-            keys = group_keys(owner, hashes, sizes, percent)
+            keys = first_shingles(owner, hashes, sizes, percent, common.value)
             for k, name in enumerate(own.tolist()):
                 if name in seen:
                     keys[k] = keys[k][:0]
@@ -136,7 +133,7 @@ def describe_sets(documents: DataFrame, doc_id: str, text: str, length: int, per
         return compute
 
     kinds = {"n_shingles": T.LongType(), "class": T.LongType(), "point": T.BinaryType(), "keys": T.ArrayType(T.LongType())}
-    return annotate(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text")), "text", ["doc_id"], kinds, make)
+    return annotate(texts, "text", ["doc_id"], kinds, make)
 
 
 def shared_keys(keyed: DataFrame, parts: int) -> DataFrame:
@@ -429,14 +426,14 @@ def similar_documents(
     their hash, all others are compared exactly. Ids have to be unique; other columns are left out.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = stored(describe_sets(documents, doc_id, text, length, percent), "sets")
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    sets = stored(describe_sets(texts, length, percent), "sets")
     full = sets.filter("n_shingles > 0")
     classes = stored(full.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"), F.max("point").alias("point")), "classes")
 
     shared = stored(shared_keys(full.select("class", F.explode("keys").alias("key")), parts), "shared-keys")
     described = shared.distinct().join(classes.select("class", "n_shingles", "point"), "class")
     coarse = _clusters(connected_components(close_classes(described, parts, percent, key_sets)))
-    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("string").alias("text"))
     inside = coarse.join(classes, "class").select("doc_id", "class", "n_shingles", F.col("cluster").alias("key"))
     pointed = stored(fine_points(texts.join(inside, "doc_id"), length), "points")
     clusters = _clusters(connected_components(close_classes(pointed, parts, percent, FINE_SETS)))
