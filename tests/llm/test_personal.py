@@ -13,6 +13,7 @@ TEXTS = [
     None, "", "mail a.b@c.de or x@y.z_q@r.st, no@host", "🙂 1.2.3.4 and 256.1.1.1 and 1.2.3.4.5.6.7.8 001.002.003.255",
     "card 4323963051792647, 4323 9630 5179 2647 4323-9630-5179-2648 12345678901234567890123", "+1 (882) 555-9672 +12 +1..2 +123456789012345678 +49-30-1234567-",
     "4" * 5000, "a" * 5000 + "@b.c", "x@y.z" * 500, "1.1.1.1" * 300, "é@b.c +1 (502) 555-3200@x.yz", "1 2 3 4 5 6 7 8 9 0 1 2 3 4 5 6 7 8 9 0",
+    "card 4 3 2 3 9 6 3 0 5 1 7 9 2 6 4 7", "4-3-2-3-9-6-3-0-5-1-7-9-2-6-4-7", "4 3-2 3-9 6-3 0-5 1-7 9-2 6-4 8",
 ]
 
 

@@ -59,8 +59,8 @@ BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 @dataclass(frozen=True)
 class Kind:
-    """What to look for. ``hint`` is a character every match holds, or a pattern for one; texts
-    without it are not searched. ``base`` kinds are reported whatever their score."""
+    """What to look for. ``hint`` is a character every match holds, or a longer pattern found in
+    every match; texts without it are not searched. ``base`` kinds are reported whatever their score."""
 
     name: str
     pattern: str
@@ -76,9 +76,9 @@ class Kind:
 KINDS = (
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", lambda m: F.lit(True), r"mail|contact|write", 0.8, True),
     Kind("ip", r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}", ".", lambda m: m.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$"), r"\bip\b|address|host|server", 0.7, True),
-    Kind("card", r"[0-9](?:[\x20-]?+[0-9]){13,}+", "", lambda m: _digit_count(14, 19)(m) & luhn(m), r"card|visa|credit|payment", 0.7, True),
+    Kind("card", r"[0-9](?:[\x20-]?+[0-9]){13,}+", r"[0-9][\x20-]?[0-9]", lambda m: _digit_count(14, 19)(m) & luhn(m), r"card|visa|credit|payment", 0.7, True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", _digit_count(10, 15), r"phone|call|tel|mobile|fax", 0.7, True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", "", mod97, r"iban|bank|account", 0.6),
+    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", "[0-9]{2}", mod97, r"iban|bank|account", 0.6),
     Kind("local_phone", r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9])", "-", _digit_count(10, 10), r"phone|call|tel|mobile|fax", 0.3),
 )
 
@@ -116,7 +116,7 @@ def find_personal_data(documents: DataFrame, text: str = "text", into: str = "sp
     none = F.array().cast("array<string>")
     names = [f"__found_{k.name}" for k in kinds]
     found = documents.withColumns({
-        name: F.when(value.contains(k.hint) if k.hint else value.rlike("[0-9]{2}"), F.regexp_extract_all(value, F.lit(k.pattern), F.lit(0))).otherwise(none)
+        name: F.when(value.contains(k.hint) if len(k.hint) == 1 else value.rlike(k.hint), F.regexp_extract_all(value, F.lit(k.pattern), F.lit(0))).otherwise(none)
         for name, k in zip(names, kinds)
     })
     no_span = F.array().cast(f"array<{SPAN}>")
