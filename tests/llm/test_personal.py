@@ -54,6 +54,13 @@ def test_weak_patterns_need_checksum_or_context(spark):
     assert [[s.kind for s in r.text2] for r in found.collect()] == [["iban"], [], ["iban"], ["local_phone"], []]
 
 
+def test_local_phones_with_dots_need_no_hyphen(spark):
+    # Made-up numbers for the test.
+    texts = ["please call 212.555.0142", "phone (212) 555.0142", "part 212.555.0142"]
+    found = redact(spark.createDataFrame(list(enumerate(texts)), "id int, text string")).orderBy("id").collect()
+    assert [r.text for r in found] == ["please call [LOCAL_PHONE]", "phone [LOCAL_PHONE]", "part 212.555.0142"]
+
+
 def test_redaction(spark):
     # Made-up personal data for the test.
     rows = [(1, "to a@b.cd, 1.2.3.4!", "k"), (2, "clean 🙂", "k"), (3, None, "k"), (4, "é a@b.cd", "k")]

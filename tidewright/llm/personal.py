@@ -79,7 +79,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[\x20-]?+[0-9]){13,}+", r"[0-9][\x20-]?[0-9]", lambda m: _digit_count(14, 19)(m) & luhn(m), r"card|visa|credit|payment", 0.7, True),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", _digit_count(10, 15), r"phone|call|tel|mobile|fax", 0.7, True),
     Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?:\x20[A-Z0-9]{4}){2,7}(?:\x20[A-Z0-9]{1,3})?)(?![A-Za-z0-9])", "[0-9]{2}", mod97, r"iban|bank|account", 0.6),
-    Kind("local_phone", r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9])", "-", _digit_count(10, 10), r"phone|call|tel|mobile|fax", 0.3),
+    Kind("local_phone", r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[.-][0-9]{4}(?![0-9])", "[0-9]{3}[.-][0-9]{4}", _digit_count(10, 10), r"phone|call|tel|mobile|fax", 0.3),
 )
 
 
