@@ -77,3 +77,13 @@ def test_common_shingles_come_last_and_no_link_is_lost(spark, monkeypatch):
     keys = similar.first_shingles(owner, hashes, np.array([10]), 80, np.arange(8, dtype=np.uint64))
     assert keys[0].tolist() == [8, 9, 0]
     assert sorted(tuple(r) for r in similar_documents(docs).collect()) == brute(rows, 5, 80)
+
+
+def test_large_sets_exactly_at_the_limit_are_linked():
+    shared, union = 176_607, 196_230  # exactly 90 percent
+    own = (union - shared) // 2
+    sizes = [shared + own, union - own]
+    hashes = np.concatenate((np.arange(sizes[0]), np.arange(shared), np.arange(sizes[0], union))).astype(np.uint64)
+    tree = similar.CountTree(np.repeat([0, 1], sizes), hashes, 2, 90)
+    root = tree.build(np.arange(2))
+    assert [sorted((*i, *j)) for i, j in tree.links(root, root) if len(i)] == [[0, 1]]

@@ -322,7 +322,7 @@ class CountTree:
             common = np.intersect1d(*distinct, assume_unique=True)
             if not len(common):
                 continue
-            exact = self._incidence(left, common) @ self._incidence(right, common).T
+            exact = (self._incidence(left, common) @ self._incidence(right, common).T).astype(np.int64)
             linked = open_pairs[np.ix_(rows, columns)] & self.possible(exact, self.sizes[left][:, None], self.sizes[right][None])
             i, j = np.nonzero(linked)
             yield left[i], right[j]
