@@ -87,3 +87,18 @@ def test_large_sets_exactly_at_the_limit_are_linked():
     tree = similar.CountTree(np.repeat([0, 1], sizes), hashes, 2, 90)
     root = tree.build(np.arange(2))
     assert [sorted((*i, *j)) for i, j in tree.links(root, root) if len(i)] == [[0, 1]]
+
+
+def test_classes_of_very_common_keys_are_never_brought_together(spark, monkeypatch):
+    compare, most = similar.close_classes, []
+
+    def watched(described, *rest):
+        most.append(max((r["count"] for r in described.groupBy("key").count().collect()), default=0))
+        return compare(described, *rest)
+
+    monkeypatch.setattr(similar, "close_classes", watched)
+    monkeypatch.setattr(similar, "FINE_SETS", 5)
+    rows = made_up(13)
+    got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string, class string"), key_sets=3)
+    assert sorted(tuple(r) for r in got.collect()) == brute(rows, 5, 80)
+    assert 1 < most[0] <= 3 and 1 < most[1] <= 5

@@ -183,9 +183,22 @@ def _near(classes: np.ndarray, sizes: np.ndarray, points: np.ndarray, percent: i
         yield classes[np.concatenate(members)] if members else classes[:0], classes[root]
 
 
-def close_classes(described: DataFrame, parts: int, percent: int, key_sets: int) -> DataFrame:
+def split_keys(keyed: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The rows ``key``, ``class`` of keys with at most so many classes, and edges ``a``, ``b`` that tie
+    the classes of every other key to its smallest one.
+
+    Classes are counted before they are brought together, so a key that very many have never fills a task.
+    """
+    counted = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("class").alias("first"))
+    common = stored(counted.filter(F.col("n") > most).select("key", "first"), "common-keys")
+    ties = keyed.join(common, "key").select(F.col("class").alias("a"), F.col("first").alias("b"))
+    return keyed.join(common, "key", "left_anti").select("key", "class"), ties
+
+
+def close_classes(described: DataFrame, parts: int, percent: int) -> DataFrame:
     """Edges ``a``, ``b`` between classes with a common ``key`` whose ``point`` leaves room for a link,
-    directly or through others. Classes that merely quote the same passage stay apart."""
+    directly or through others. Classes that merely quote the same passage stay apart. One task holds
+    all classes of a key."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()  # near copies share many keys, each with the same classes
@@ -205,7 +218,7 @@ def close_classes(described: DataFrame, parts: int, percent: int, key_sets: int)
                 if len(members):
                     yield pa.RecordBatch.from_arrays([pa.array(members), pa.array(np.full(len(members), root))], ["a", "b"])
 
-        rows, size, current, first = [], 0, None, None
+        rows, current = [], None
         for batch in batches:
             key, own, sizes = (batch.column(k).to_numpy() for k in range(3))
             cuts = [0, *(1 + np.flatnonzero(key[1:] != key[:-1])), len(key)]
@@ -215,14 +228,8 @@ def close_classes(described: DataFrame, parts: int, percent: int, key_sets: int)
                 if key[a] != current:
                     if rows:
                         yield from tie(rows)
-                    rows, size, current, first = [], 0, key[a], own[a]
-                size += b - a
-                if size <= key_sets:
-                    rows.append((own[a:b], sizes[a:b], batch.column(3).slice(a, b - a)))
-                else:  # too many to compare here: one cluster, without holding its rows
-                    for held in [*(r[0] for r in rows), own[a:b]]:
-                        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.full(len(held), first))], ["a", "b"])
-                    rows = []
+                    rows, current = [], key[a]
+                rows.append((own[a:b], sizes[a:b], batch.column(3).slice(a, b - a)))
         if rows:
             yield from tie(rows)
 
@@ -431,12 +438,14 @@ def similar_documents(
     full = sets.filter("n_shingles > 0")
     classes = stored(full.groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.max("n_shingles").alias("n_shingles"), F.max("point").alias("point")), "classes")
 
-    shared = stored(shared_keys(full.select("class", F.explode("keys").alias("key")), parts), "shared-keys")
-    described = shared.distinct().join(classes.select("class", "n_shingles", "point"), "class")
-    coarse = _clusters(connected_components(close_classes(described, parts, percent, key_sets)))
-    inside = coarse.join(classes, "class").select("doc_id", "class", "n_shingles", F.col("cluster").alias("key"))
+    shared = stored(shared_keys(full.select("class", F.explode("keys").alias("key")), parts).distinct(), "shared-keys")
+    few, ties = split_keys(shared, key_sets)
+    described = few.join(classes.select("class", "n_shingles", "point"), "class")
+    coarse = _clusters(connected_components(ties.union(close_classes(described, parts, percent))))
+    few, ties = split_keys(coarse.select(F.col("cluster").alias("key"), "class"), FINE_SETS)
+    inside = few.join(classes, "class").select("doc_id", "class", "n_shingles", "key")
     pointed = stored(fine_points(texts.join(inside, "doc_id"), length), "points")
-    clusters = _clusters(connected_components(close_classes(pointed, parts, percent, FINE_SETS)))
+    clusters = _clusters(connected_components(ties.union(close_classes(pointed, parts, percent))))
     members = _blocks(clusters.join(classes, "class"), block_sets, block_shingles)
     found = stored(link_clusters(texts.join(members, "doc_id"), parts, length, percent), "links")
 
