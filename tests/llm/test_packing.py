@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from tidewright.llm.packing import load_encoder, pack_documents, piece_lengths, tokenizer_path
+from tidewright.llm.packing import load_encoder, load_tokenizer, pack_documents, piece_lengths, token_ids, tokenizer_path
 
 TEXTS = [None, "", "plain words", "été 漢字 🙂 don't  \n\n x", "<|endoftext|>", *[f"row {i} " * (i * 7 % 400) for i in range(120)], "long " * 60_000, "plain words"]
 
@@ -57,3 +57,20 @@ def test_encoder_reads_the_vocabulary_file():
     with open(tokenizer_path(), encoding="utf-8") as f:
         assert load_encoder(f.read()).decode([1212, 318]) == "This is"
     assert os.path.exists(tokenizer_path())
+
+
+def test_both_encoders_agree_on_white_space():
+    with open(tokenizer_path(), encoding="utf-8") as f:
+        vocabulary = f.read()
+    for text in (" " * 5000, "\n" * 3000 + "x", "a" + "\t " * 2000 + " b", "  x   y\u00a0\u3000 z  "):
+        assert token_ids(vocabulary, text).tolist() == load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
+def test_five_million_spaces_are_packed(spark):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 5_000_000 + "b"
+    own = Tokenizer.from_file(tokenizer_path())
+    want = own.encode(text, add_special_tokens=False).ids + [0]
+    rows = pack_documents(spark.createDataFrame([(1, text), (2, "x")], "doc_id long, text string")).filter("doc_id = 1").orderBy("start").collect()
+    assert [i for r in rows for i in r.ids] == want

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewright.llm.alignment import align_vocabularies
 from tidewright.llm.archive import archive_folder, build_index, find_captures, read_captures, write_archive
+from tidewright.llm.collocations import mine_collocations
 from tidewright.llm.contamination import find_contamination
+from tidewright.llm.extraction import extract_main_text
 from tidewright.llm.hosts import MEASURES, apply_host_rules
 from tidewright.llm.likelihood import score_texts
 from tidewright.llm.packing import pack_documents
@@ -108,3 +111,18 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without the passages of 400 bytes that stand elsewhere too."""
     cut = remove_repeats(read_table(spark, root, "documents"), keep_first=False)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and other furniture."""
+    return extract_main_text(read_table(spark, root, "pages"), ["page_id", "url"])
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return mine_collocations(read_table(spark, root, "documents"))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    return align_vocabularies(read_table(spark, root, "documents"))

@@ -59,6 +59,24 @@ def load_encoder(vocabulary: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
+@lru_cache(maxsize=1)
+def load_tokenizer(vocabulary: str):
+    """The ``tokenizers`` library's own encoder for the same file."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def token_ids(vocabulary: str, text: str) -> np.ndarray:
+    """Ids of a text of any kind. The faster encoder gives up on very long runs of white space."""
+    try:
+        return load_encoder(vocabulary).encode_to_numpy(text, disallowed_special=())
+    except ValueError:
+        return np.array(load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def piece_lengths(tokens: int, capacity: int = CAPACITY, finest: int = FINEST) -> list[int]:
     """Cut ``tokens`` into whole sequences, then falling halves of one, then the rest."""
     out = [capacity] * (tokens // capacity)
@@ -79,14 +97,13 @@ def token_pieces(documents: DataFrame, doc_id: str, text: str, tokenizer: str, c
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "slot", *["ids"] * with_ids]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_encoder(vocabulary.value)
         part, used = TaskContext.get().partitionId(), {}
         for batch in batches:
             for piece in slices(batch, "text"):
                 rows: list[list] = [[] for _ in range(7 + with_ids)]
                 source = []
                 for row, value in enumerate(piece.column(1).to_pylist()):
-                    ids = np.append(encoder.encode_to_numpy(value or "", disallowed_special=()), END_ID).astype("<u4")
+                    ids = np.append(token_ids(vocabulary.value, value or ""), END_ID).astype("<u4")
                     start = 0
                     for length in piece_lengths(len(ids), capacity):
                         own = ids[start : start + length]
