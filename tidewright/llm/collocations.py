@@ -41,7 +41,6 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64)) * WORD_BYTES
 FILTER_BITS = 1 << 28
 FILTER_HASHES = 3
 FINGERPRINT_BITS = 64
-SLICE = 4 << 20
 
 
 class Runs:
@@ -120,31 +119,59 @@ def bit_set(fingerprints: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
+def read_runs(documents: DataFrame, schema: str, bits: int, chosen: np.ndarray | None, rows) -> DataFrame:
+    """Apply ``rows(piece, runs, chosen)``, which gives lists of columns, to slices of ``documents``.
+
+    ``chosen`` is a bit set, which every task gets.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(chosen)  # at most FILTER_BITS
+    names = [c.split()[0] for c in schema.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text"):
+                for columns in rows(piece, Runs(Texts(piece.column(2)), language_hashes(piece.column(1)), bits), shared.value):
+                    yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
+
+    return documents.mapInArrow(run, schema)
+
+
 def count_runs(documents: DataFrame, lengths: list[int], parts: np.ndarray | None = None, part: int = 1, bits: int = FINGERPRINT_BITS) -> DataFrame:
-    """How often each run of ``lengths`` words occurs in ``documents`` (doc_id, lang, text).
+    """How often each run of ``lengths`` words occurs: ``fp``, ``length`` and ``n``.
 
-    One row per fingerprint ``fp`` with its count ``n``, the lowest and highest checksum, and a pointer
-    to one occurrence: the bytes ``at`` to ``at + size`` of a text of ``doc_id``. With ``parts``, only
-    runs whose every ``part`` words are in that bit set are counted. A run of no words stands for the
-    language itself and occurs once with every word.
+    With ``parts``, only runs whose every ``part`` words are in that bit set are counted. A run of no
+    words stands for the language itself and occurs once with every word.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(parts)  # at most FILTER_BITS
 
-    def count(piece: pa.RecordBatch) -> Iterator[list]:
-        texts = Texts(piece.column(2))
-        runs = Runs(texts, language_hashes(piece.column(1)), bits)
-        words, total = runs.words, len(runs.words.starts)
+    def rows(_, runs: Runs, chosen: np.ndarray | None) -> Iterator[list]:
+        total = len(runs.words.starts)
         rare = np.zeros(total + 1, np.int64)  # rare parts that start before each word
-        if shared.value is not None and total >= part:
-            rare[1 : total - part + 2] = ~may_hold(shared.value, runs.fingerprints(np.arange(total - part + 1), part))
+        if chosen is not None and total >= part:
+            rare[1 : total - part + 2] = ~may_hold(chosen, runs.fingerprints(np.arange(total - part + 1), part))
             rare = np.cumsum(rare)
         for length in lengths:
             first = runs.starts(max(length, 1))
-            if shared.value is not None:
+            if chosen is not None:
                 first = first[rare[first + length - part + 1] == rare[first]]
+            fps, n = np.unique(runs.fingerprints(first, length), return_counts=True)
+            yield [fps.view(np.int64), np.full(len(fps), length), n]
+
+    return read_runs(documents, "fp long, length long, n long", bits, parts, rows).groupBy("fp", "length").agg(F.sum("n").alias("n"))
+
+
+def locate_runs(documents: DataFrame, lengths: list[int], frequent: np.ndarray, bits: int = FINGERPRINT_BITS) -> DataFrame:
+    """A pointer to one occurrence of each run in the bit set: the bytes ``at`` to ``at + size`` of a
+    text of ``doc_id``. ``low`` and ``high`` are the extremes of the run's checksum."""
+
+    def rows(piece: pa.RecordBatch, runs: Runs, chosen: np.ndarray) -> Iterator[list]:
+        words = runs.words
+        for length in lengths:
+            first = runs.starts(max(length, 1))
+            fps = runs.fingerprints(first, length)
+            held = may_hold(chosen, fps)
+            first, fps = first[held], fps[held]
             if not len(first):
                 continue
-            fps = runs.fingerprints(first, length)
             order = np.argsort(fps)
             edges = np.flatnonzero(np.concatenate(([True], np.diff(fps[order]) != 0)))
             check = runs.checksums(first, length)[order]
@@ -154,25 +181,17 @@ def count_runs(documents: DataFrame, lengths: list[int], parts: np.ndarray | Non
                 piece.column(0).take(pa.array(text)),
                 fps[order[edges]].view(np.int64),
                 np.full(len(edges), length),
-                np.diff(np.append(edges, len(fps))),
                 np.minimum.reduceat(check, edges),
                 np.maximum.reduceat(check, edges),
-                start - texts.offsets[text],
+                start - runs.words.texts.offsets[text],
                 words.ends[one + max(length, 1) - 1] - start,
             ]
 
-    names = ["doc_id", "fp", "length", "n", "low", "high", "at", "size"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text", SLICE):
-                for doc_ids, *columns in count(piece):
-                    yield pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, columns)], names)
-
     kind = documents.schema["doc_id"].dataType.simpleString()
-    found = documents.mapInArrow(run, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in names[1:]))
+    schema = f"doc_id {kind}, fp long, length long, low long, high long, at long, size long"
     pointer = [F.first(c).alias(c) for c in ("doc_id", "at", "size")]  # all three of one row
-    return found.groupBy("fp", "length").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), *pointer)
+    found = read_runs(documents, schema, bits, frequent, rows)
+    return found.groupBy("fp", "length").agg(F.min("low").alias("low"), F.max("high").alias("high"), *pointer)
 
 
 def spelled(run: bytes) -> str:
@@ -191,7 +210,7 @@ def texts_of(documents: DataFrame, found: DataFrame, bits: int = FINGERPRINT_BIT
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text", SLICE):
+            for piece in slices(batch, "text"):
                 rows = [
                     (lang, text[c["at"] : c["at"] + c["size"]], c["fp"], c["length"], c["n"])
                     for lang, text, cuts in zip(*(c.to_pylist() for c in (piece.column(0), piece.column(1).cast(pa.binary()), piece.column(2))))
@@ -215,25 +234,19 @@ def texts_of(documents: DataFrame, found: DataFrame, bits: int = FINGERPRINT_BIT
 
 def count_by_text(documents: DataFrame, colliding: DataFrame, lengths: list[int], bits: int = FINGERPRINT_BITS) -> DataFrame:
     """Count the runs whose fingerprints are in ``colliding`` by their texts."""
-    shared = documents.sparkSession.sparkContext.broadcast(bit_set(colliding))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, "text", SLICE):
-                runs = Runs(Texts(piece.column(2)), language_hashes(piece.column(1)), bits)
-                words, langs = runs.words, piece.column(1).to_pylist()
-                for length in lengths:
-                    first = runs.starts(max(length, 1))
-                    fps = runs.fingerprints(first, length)
-                    chosen = may_hold(shared.value, fps)
-                    first, fps = first[chosen], fps[chosen].view(np.int64)
-                    spans = zip(words.starts[first].tolist(), words.ends[first + max(length, 1) - 1].tolist())
-                    phrases = [spelled(words.data[a:b].tobytes()) if length else "" for a, b in spans]
-                    columns = [[langs[t] for t in words.text[first].tolist()], phrases, np.full(len(first), length), fps]
-                    types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "phrase", "length", "fp"])
-
-    found = documents.mapInArrow(count, "lang string, phrase string, length long, fp long")
+    def rows(piece: pa.RecordBatch, runs: Runs, chosen: np.ndarray) -> Iterator[list]:
+        words, langs = runs.words, piece.column(1)
+        for length in lengths:
+            first = runs.starts(max(length, 1))
+            fps = runs.fingerprints(first, length)
+            held = may_hold(chosen, fps)
+            first, fps = first[held], fps[held].view(np.int64)
+            spans = zip(words.starts[first].tolist(), words.ends[first + max(length, 1) - 1].tolist())
+            phrases = [spelled(words.data[a:b].tobytes()) if length else "" for a, b in spans]
+            yield [langs.take(pa.array(words.text[first])), pa.array(phrases, pa.string()), np.full(len(first), length), fps]
+
+    found = read_runs(documents, "lang string, phrase string, length long, fp long", bits, bit_set(colliding), rows)
     return found.join(colliding, ["fp", "length"], "left_semi").groupBy("lang", "phrase", "length").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -248,16 +261,17 @@ def frequent_phrases(
     """
     source = documents.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"), F.col(text).cast("string").alias("text"))
     often = (F.col("n") >= min_count) | (F.col("length") == 0)
-    levels = [stored(count_runs(source, [0, 1], bits=bits).filter(often), "words")]
-    for part, lengths in ((1, [2]), (2, list(range(3, longest + 1)))):
-        parts = bit_set(levels[-1].filter(F.col("length") == part))
-        levels.append(stored(count_runs(source, [n for n in lengths if n <= longest], parts, part, bits).filter(often), "phrases"))
-    found = levels[0].union(levels[1]).union(levels[2])
+    words = stored(count_runs(source, [0, 1], bits=bits).filter(often), "words")
+    pairs = stored(count_runs(source, [2], bit_set(words.filter("length = 1")), 1, bits).filter(often), "pairs")
+    longer = stored(count_runs(source, list(range(3, longest + 1)), bit_set(pairs), 2, bits).filter(often), "longer")
+    counted = words.union(pairs).union(longer)
+    lengths = list(range(longest + 1))
+    found = stored(locate_runs(source, lengths, bit_set(counted), bits).join(counted, ["fp", "length"]), "found")
     collides = F.col("low") != F.col("high")
     phrases = texts_of(source, found.filter(~collides), bits)
     colliding = found.filter(collides).select("fp", "length")
     if not colliding.isEmpty():
-        again = count_by_text(source, colliding, list(range(longest + 1)), bits).filter(often)
+        again = count_by_text(source, colliding, lengths, bits).filter(often)
         phrases = phrases.unionByName(again)
     return stored(phrases, "phrases")
 
