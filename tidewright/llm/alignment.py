@@ -7,7 +7,7 @@ same bytes in the second says which. Such groups are counted in a vector as long
 Only the links of irregular groups are counted pair by pair in a shuffle.
 
 Neither tokenizer joins a letter with a space after it, so a text can be cut before the spaces that
-follow words. Each task aligns every different segment once and adds up the rest.
+follow words. Of the texts that a task aligns together, every different segment is encoded once.
 """
 
 from __future__ import annotations
@@ -31,8 +31,6 @@ PIECE_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces spell a space
 SEGMENT = re.compile(r"(?<=\S)(?= )")
 
-# A task remembers the alignment of this many segments of at most this length.
-REMEMBERED, REMEMBERED_LENGTH = 1 << 17, 64
 # Counts of the most frequent links, up to this many, are sent to every task; the others are joined.
 COMMON_LINKS = 1 << 18
 
@@ -42,8 +40,19 @@ def piece_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
 
 
+def ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of every range ``start`` to ``end``, one range after the other."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    return np.repeat(starts - before, sizes) + np.arange(sizes.sum())
+
+
+def bounds(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.cumsum(sizes)))
+
+
 class Aligner:
-    """Both tokenizers with the bytes of their tokens, and the segments aligned so far."""
+    """Both tokenizers, with the bytes of their tokens, aligning slices of texts."""
 
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -61,49 +70,99 @@ class Aligner:
         # Bytes that are spelled out take the place of their escapes.
         ids = {b: i for i, b in sorted(enumerate(self.second), key=lambda x: not raw[x[0]])}
         self.same = np.array([ids.get(b, -1) for b in self.first])
-        self.known: dict[str, tuple | None] = {}
+        self.sizes = [np.array([len(b) for b in side]) for side in (self.first, self.second)]
+        # Ids as they are written into groups: within and at the end of either side.
+        self.written = [b"%d%c" % (i, end) for side, ends in ((self.first, b",|"), (self.second, b",;")) for end in ends for i in range(len(side))]
+        self.written_sizes = np.array([len(w) for w in self.written])
 
     def segments(self, text: str) -> list[str]:
         return SEGMENT.split(" " + text) if self.cuts else [" " + text]
 
-    def align(self, segment: str) -> tuple | None:
-        """Tokens of each side, groups, regular links as ids of the first side, the other links as
-        ``first id * size of the second vocabulary + second id``, and the groups as text. None if
-        either side does not give back the segment's bytes."""
-        if segment in self.known:
-            return self.known[segment]
-        a = token_ids(self.vocabulary, segment).tolist()
-        b = self.pieces.encode(segment[1:]) if len(segment) > 1 else [self.space]  # adds the space by itself
-        spelled = segment.encode()
-        found = None
-        if b"".join([self.first[i] for i in a]) == spelled == b"".join([self.second[i] for i in b]):
-            found = self._groups(a, b)
-        if len(segment) <= REMEMBERED_LENGTH:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[segment] = found
-        return found
-
-    def _groups(self, a: list[int], b: list[int]) -> tuple:
-        same, odd, groups = [], [], []
-        i = j = from_a = from_b = 0
-        end_a, end_b = len(self.first[a[0]]), len(self.second[b[0]])
-        links = []
-        while True:
-            links.append(a[i] * len(self.second) + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            i, j = i + step_a, j + step_b
-            if step_a and step_b:
-                if len(links) == 1 and self.same[a[i - 1]] == b[j - 1]:
-                    same.append(a[i - 1])
-                else:
-                    odd += links
-                groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                links, from_a, from_b = [], i, j
-                if i == len(a):
-                    return len(a), len(b), len(groups), same, odd, ";".join(groups)
-            end_a += len(self.first[a[i]]) if step_a else 0
-            end_b += len(self.second[b[j]]) if step_b else 0
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Ids of a text that starts with a space; None if either side does not give its bytes back.
+        The second tokenizer adds the space by itself."""
+        a = token_ids(self.vocabulary, text)
+        b = self.pieces.encode(text[1:]) if len(text) > 1 else [self.space]
+        if b"".join([self.first[i] for i in a.tolist()]) == text.encode() == b"".join([self.second[i] for i in b]):
+            return a.astype(np.int64), np.array(b, np.int64)
+        return None
+
+    def encode_all(self, segments: list[str]) -> list[tuple[list[str], tuple | None]]:
+        """Encode segments in one go, or by halves where some of them are not given back."""
+        found = self.encode("".join(segments)) if segments else None
+        if found or len(segments) < 2:
+            return [(segments, found)]
+        half = len(segments) // 2
+        return self.encode_all(segments[:half]) + self.encode_all(segments[half:])
+
+    def align(self, texts: list[str | None]) -> dict[str, np.ndarray | list]:
+        """Counts, digests and links of each text; ``same`` and ``odd`` are flat, with their bounds."""
+        number: dict[str, int] = {}
+        used = [[number.setdefault(s, len(number)) for s in self.segments(t)] if t else [] for t in texts]
+        # What follows white space at a text's end would join it, so those ends are encoded alone.
+        alone = [s for s in number if SPACE in s or s[-1].isspace()]
+        together = [s for s in number if not (SPACE in s or s[-1].isspace())]
+        parts = self.encode_all(together) + [(([s]), None if SPACE in s else self.encode(s)) for s in alone]
+
+        place = np.full(len(number), -1)  # of each segment among those with tokens
+        a, b, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        for segments, found in parts:
+            if found:
+                place[[number[s] for s in segments]] = np.arange(len(sizes), len(sizes) + len(segments))
+                sizes += [len(s.encode()) for s in segments]
+                a.append(found[0])
+                b.append(found[1])
+        segment = self._align(np.concatenate(a), np.concatenate(b), np.cumsum(np.array(sizes, np.int64)))
+
+        count = np.array([len(u) for u in used], np.int64)
+        at = place[np.array([i for u in used for i in u], np.int64)]
+        owner = np.repeat(np.arange(len(texts)), count)
+        whole = count > 0
+        whole[owner[at < 0]] = False
+        at, count = at[whole[owner]], np.where(whole, count, 0)
+        edges = bounds(count)
+        out = {name: np.diff(bounds(segment[name][at])[edges]) for name in ("n_a", "n_b", "n_groups")}
+        for name in ("same", "odd"):
+            links, edge = segment[name]
+            out[name] = links[ranges(edge[at], edge[at + 1])]
+            out[f"{name}_bounds"] = bounds((edge[at + 1] - edge[at]))[edges]
+        out["n_links"] = np.diff(out["same_bounds"]) + np.diff(out["odd_bounds"])
+        spelled, order = segment["groups"], at.tolist()
+        out["groups_sha256"] = [
+            hashlib.sha256(b"".join([spelled[i] for i in order[lo:hi]])[:-1]).hexdigest() if hi > lo else "" for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist())
+        ]
+        return out
+
+    def _align(self, a: np.ndarray, b: np.ndarray, ends: np.ndarray) -> dict:
+        """Align two token streams over the same bytes, cut into segments at the bytes ``ends``."""
+        end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        shared = np.intersect1d(end_a, end_b, assume_unique=True)
+        # The bytes between two neighbouring ends, of whichever side, are what one pair of tokens shares.
+        link_end = np.union1d(end_a, end_b)
+        x, y = np.searchsorted(end_a, link_end), np.searchsorted(end_b, link_end)
+        group = np.searchsorted(shared, link_end)
+        regular = (np.bincount(group, minlength=len(shared)) == 1)[group] & (self.same[a[x]] == b[y])
+        edges = bounds(np.diff(np.searchsorted(link_end, ends, side="right"), prepend=0))
+
+        # Groups in writing: the tokens of the first side, then those of the second.
+        group_a, group_b = np.searchsorted(shared, end_a), np.searchsorted(shared, end_b)
+        first_b, last_a = np.searchsorted(group_b, group_a), np.searchsorted(group_a, group_b, side="right")
+        written = np.empty(len(a) + len(b), np.int64)
+        n, m = len(self.first), len(self.second)
+        written[np.arange(len(a)) + first_b] = a + n * (shared[group_a] == end_a) if len(a) else a
+        written[np.arange(len(b)) + last_a] = 2 * n + b + m * (shared[group_b] == end_b) if len(b) else b
+        text = b"".join([self.written[i] for i in written.tolist()])
+        n_a = np.diff(np.searchsorted(end_a, ends, side="right"), prepend=0)
+        n_b = np.diff(np.searchsorted(end_b, ends, side="right"), prepend=0)
+        cut = bounds(self.written_sizes[written])[bounds(n_a + n_b)].tolist()
+        return {
+            "n_a": n_a,
+            "n_b": n_b,
+            "n_groups": np.diff(np.searchsorted(shared, ends, side="right"), prepend=0),
+            "same": (a[x[regular]], bounds(regular)[edges]),
+            "odd": ((a[x] * m + b[y])[~regular], bounds(~regular)[edges]),
+            "groups": [text[lo:hi] for lo, hi in zip(cut[:-1], cut[1:])],
+        }
 
 
 @lru_cache(maxsize=1)
@@ -113,29 +172,22 @@ def load_aligner(byte_level: str, pieces: bytes) -> Aligner:
 
 def align_documents(documents: DataFrame, vocabularies) -> DataFrame:
     """Token and group counts per document, with its regular links in ``same`` and the others in ``odd``."""
-    names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "same", "odd"]
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    names = ["row", "doc_id", *counts, "groups_sha256", "same", "odd"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(*vocabularies.value)
         for batch in batches:
             for piece in slices(batch, "text"):
-                rows: list[list] = [[] for _ in names[2:]]
-                for text in piece.column(2).to_pylist():
-                    parts = [aligner.align(s) for s in aligner.segments(text)] if text else [None]
-                    values = (0, 0, 0, 0, "", [], [])
-                    if None not in parts:
-                        a, b, groups, same, odd, texts = zip(*parts)
-                        same, odd = [i for ids in same for i in ids], [i for ids in odd for i in ids]
-                        digest = hashlib.sha256(";".join(texts).encode()).hexdigest()
-                        values = (sum(a), sum(b), sum(groups), len(same) + len(odd), digest, same, odd)
-                    for column, value in zip(rows, values):
-                        column.append(value)
-                types = [pa.int64()] * 4 + [pa.string()] + [pa.list_(pa.int32()), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), *map(pa.array, rows, types)], names)
+                found = aligner.align(piece.column(2).to_pylist())
+                same, odd = (
+                    pa.ListArray.from_arrays(pa.array(found[f"{c}_bounds"], pa.int32()), pa.array(found[c], kind)) for c, kind in (("same", pa.int32()), ("odd", pa.int64()))
+                )
+                columns = [pa.array(found[c], pa.int64()) for c in counts] + [pa.array(found["groups_sha256"]), same, odd]
+                yield pa.RecordBatch.from_arrays([piece.column(0), piece.column(1), *columns], names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    counts = ", ".join(f"{c} long" for c in names[2:6])
-    return documents.mapInArrow(run, f"row long, doc_id {kind}, {counts}, groups_sha256 string, same array<int>, odd array<long>")
+    return documents.mapInArrow(run, f"row long, doc_id {kind}, {', '.join(f'{c} long' for c in counts)}, groups_sha256 string, same array<int>, odd array<long>")
 
 
 def count_links(aligned: DataFrame, same: np.ndarray, width: int) -> DataFrame:
