@@ -1,7 +1,7 @@
 """Making recovered geometries polygonal and repairing invalid polygons (JTS kernels).
 
 Buffering and validity need a computational-geometry kernel; Spark ships JTS, and the
-per-row calls are a small Java UDF (``kernels/GeometryKernels.java``) so that they run in
+per-row calls are small Java UDFs (``kernels/*.java``) so that they run in
 the JVM next to the data, with no Python round trip. Only rows that need the kernel go
 through it: polygons skip the buffer step entirely.
 
@@ -28,9 +28,7 @@ from tidewright.functions import geometry as G
 from tidewright.operators.geometry import NoFeaturesLeft
 from tidewright.session import run_dir
 
-SOURCE = os.path.join(os.path.dirname(os.path.dirname(__file__)), "kernels", "GeometryKernels.java")
-COERCE_CLASS = "tidewright.kernels.GeometryKernels$CoercePolygon"
-REPAIR_CLASS = "tidewright.kernels.GeometryKernels$RepairPolygon"
+SOURCES = sorted(glob.glob(os.path.join(os.path.dirname(os.path.dirname(__file__)), "kernels", "*.java")))
 
 COORDS = schemas.GEOMETRY_TYPE["coords"].dataType
 COERCE_RESULT = T.StructType(
@@ -50,6 +48,31 @@ REPAIR_RESULT = T.StructType(
     ]
 )
 
+PIECES = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("cell", T.LongType()),
+            T.StructField("piece", T.BinaryType()),
+            *[T.StructField(c, T.DoubleType()) for c in ("min_x", "min_y", "max_x", "max_y")],
+        ]
+    )
+)
+
+# Every kernel by its SQL name, with its class and result.
+KERNELS = {
+    "tw_coerce_polygon": ("GeometryKernels$CoercePolygon", COERCE_RESULT),
+    "tw_repair_polygon": ("GeometryKernels$RepairPolygon", REPAIR_RESULT),
+    "tw_piece": ("CellKernels$ToPiece", T.BinaryType()),
+    "tw_deal": ("CellKernels$Deal", PIECES),
+    "tw_touch": ("CellKernels$Touch", T.BooleanType()),
+    "tw_common": ("CellKernels$Common", T.BinaryType()),
+    "tw_without": ("CellKernels$Without", T.BinaryType()),
+    "tw_union": ("CellKernels$Union", T.BinaryType()),
+    "tw_hectares": ("CellKernels$Hectares", T.DoubleType()),
+    "tw_square_degrees": ("CellKernels$SquareDegrees", T.DoubleType()),
+    "tw_coordinates": ("CellKernels$Coordinates", COORDS),
+}
+
 
 def spark_jar_folder(spark: SparkSession) -> str:
     """The folder of the jars that the running session has loaded Spark from."""
@@ -59,14 +82,18 @@ def spark_jar_folder(spark: SparkSession) -> str:
 
 def build_kernel_jar(spark: SparkSession, out_dir: str) -> str:
     """Compile the kernel classes against Spark's and JTS's jars; return the jar's path."""
-    digest = hashlib.sha256(open(SOURCE, "rb").read()).hexdigest()[:12]
+    code = hashlib.sha256()
+    for source in SOURCES:
+        with open(source, "rb") as f:
+            code.update(f.read())
+    digest = code.hexdigest()[:12]
     jar = os.path.join(out_dir, f"tidewright-kernels-{digest}.jar")
     if os.path.exists(jar):
         return jar
     classes = os.path.join(out_dir, f"classes-{digest}")
     os.makedirs(classes, exist_ok=True)
     spark_jars = os.path.join(spark_jar_folder(spark), "*")
-    subprocess.run(["javac", "-nowarn", "-cp", spark_jars, "-d", classes, SOURCE], check=True, capture_output=True)
+    subprocess.run(["javac", "-nowarn", "-cp", spark_jars, "-d", classes, *SOURCES], check=True, capture_output=True)
     partial = f"{jar}.partial"
     with zipfile.ZipFile(partial, "w") as zf:
         for path in glob.glob(os.path.join(classes, "**", "*.class"), recursive=True):
@@ -86,8 +113,8 @@ def _class_loaded(spark: SparkSession, name: str) -> bool:
 
 
 def ensure_kernels(spark: SparkSession) -> None:
-    """Register ``tw_coerce_polygon`` and ``tw_repair_polygon`` in the session."""
-    if not _class_loaded(spark, COERCE_CLASS):
+    """Register the geometry kernels in the session."""
+    if not _class_loaded(spark, "tidewright.kernels.CellKernels"):
         # Compiled beside the driver, then copied to the shared folder that executors load it from.
         built = build_kernel_jar(spark, tempfile.mkdtemp(prefix="tidewright-kernels-"))
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
@@ -95,13 +122,8 @@ def ensure_kernels(spark: SparkSession) -> None:
         fs = shared.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         fs.copyFromLocalFile(False, True, path(f"file://{built}"), shared)
         spark.sql(f"ADD JAR '{shared.toString()}'")
-    spark.udf.registerJavaFunction("tw_coerce_polygon", COERCE_CLASS, COERCE_RESULT)
-    spark.udf.registerJavaFunction("tw_repair_polygon", REPAIR_CLASS, REPAIR_RESULT)
-
-
-def _spec(geometry: str):
-    g = F.col(geometry)
-    return F.concat(g["type"], F.lit("|"), F.to_json(g["coords"]))
+    for name, (kernel, result) in KERNELS.items():
+        spark.udf.registerJavaFunction(name, f"tidewright.kernels.{kernel}", result)
 
 
 def _multipolygon(coords) -> "F.Column":
@@ -135,9 +157,7 @@ def coerce_to_polygons(
         G.polygon_area(geometry).alias("area"),
     )
     other = df.filter(~polygonal | F.col(geometry)["type"].isNull())
-    g = F.col(geometry)
-    spec = F.concat(g["type"], F.lit("|" + ",".join(repr(float(w)) for w in widths) + "|"), F.to_json(g["coords"]))
-    result = F.call_function("tw_coerce_polygon", spec)
+    result = F.call_function("tw_coerce_polygon", F.col(geometry), F.lit(",".join(repr(float(w)) for w in widths)))
     buffered = other.withColumn("_r", result).select(
         *[c for c in df.columns if c != geometry],
         _multipolygon(F.col("_r.coords")).alias(geometry),
@@ -157,7 +177,7 @@ def repair_geometries(df: DataFrame, geometry: str = "geometry", require_rows: b
     """
     ensure_kernels(df.sparkSession)
     flat = df.withColumn(geometry, G.to_2d(geometry))
-    result = F.call_function("tw_repair_polygon", _spec(geometry))
+    result = F.call_function("tw_repair_polygon", F.col(geometry))
     out = flat.withColumn("_r", result).select(
         *[c for c in df.columns if c != geometry],
         _multipolygon(F.col("_r.coords")).alias(geometry),
