@@ -2,12 +2,15 @@
 
 import json
 import math
+import zipfile
 from pathlib import Path
 
 import pytest
 
 from tidewright.operators import tiles as TL
 from tidewright.plans import backfill
+from tidewright.schemas import GEOMETRY_TYPE
+from tidewright.sinks.store import SnapshotTable
 from tidewright.tables import read_table
 
 
@@ -62,5 +65,57 @@ def test_rebuilt_downloads_hold_every_decoded_feature(spark, sf001, tmp_path):
         if doc["geometry"]["type"] == "Point":
             assert r.area == pytest.approx(circle, rel=1e-6)
     assert spark.read.parquet(f"{tmp_path}/reports/errors").count() == 0
-    manifests = spark.read.parquet(f"{tmp_path}/files/*/*/manifest").collect()
+    manifests = spark.read.parquet(f"{tmp_path}/files/*/*/*/manifest").collect()
     assert sum(m.rows for m in manifests) == len(got) and all(Path(m.path).exists() for m in manifests)
+
+
+def catalog_of(spark, out):
+    return SnapshotTable(spark, f"{out}/dataset_catalog").read()
+
+
+def test_a_second_run_finds_its_years_complete(spark, sf001, tmp_path):
+    out = str(tmp_path)
+    first = {(r.year, r.theme): r for r in backfill.backfill_years(spark, sf001, 2019, 2024, out).collect()}
+    converted = {k for k, r in first.items() if r.action == "convert"}
+    assert converted and spark.read.parquet(f"{out}/reports/errors").count() == 0
+    live = backfill.Releases(spark, f"{out}/files").live()
+    again = {(r.year, r.theme): r.action for r in backfill.backfill_years(spark, sf001, 2019, 2024, out).collect()}
+    assert {again[k] for k in converted} == {"complete"}
+    assert backfill.Releases(spark, f"{out}/files").live() == live
+
+
+def test_a_year_with_a_failed_theme_is_not_released(spark, sf001, tmp_path, monkeypatch):
+    out, export = str(tmp_path), backfill.export_theme
+
+    def fail(spark, staged, theme, year, folder):
+        export(spark, staged, theme, year, folder)
+        if theme == "potensi":
+            raise OSError("disk full")
+
+    monkeypatch.setattr(backfill, "export_theme", fail)
+    backfill.backfill_years(spark, sf001, 2019, 2024, out)
+    assert spark.read.parquet(f"{out}/reports/errors").count() > 0
+    assert backfill.Releases(spark, f"{out}/files").live() == {} and not SnapshotTable(spark, f"{out}/dataset_catalog").exists()
+    monkeypatch.undo()
+    actions = {r.action for r in backfill.backfill_years(spark, sf001, 2019, 2024, out).collect()}
+    assert "convert" in actions and backfill.Releases(spark, f"{out}/files").live()
+
+
+def test_every_attribute_reaches_the_download(spark, tmp_path):
+    """Names made up for the test: equal but for case, dotted, blank, long, and used by the table itself."""
+    values = {"KAB": "one", "kab": "two", "a.b": "three", "region": "west", "Geometry": "g", "long_attribute_1": "x", "long_attribute_2": None, "a b": ""}
+    square = ("Polygon", [[[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 0.0]]]], None)
+    rows = [(7, json.dumps(values), square)]
+    features = spark.createDataFrame(rows, f"feature_id long, properties string, geometry {GEOMETRY_TYPE.simpleString()}")
+    staged = backfill.stage_polygons(spark, features, f"{tmp_path}/staged")
+    backfill.export_theme(spark, staged, "existing", 2020, f"{tmp_path}/files")
+    listed = {r.attribute: (r.field, r.filled) for r in backfill.attribute_fields(staged.selectExpr("1 AS year", "properties"), ["year"]).collect()}
+    assert set(listed) == set(values) and all(len(f) <= 10 for f, _ in listed.values())
+    assert len({f.lower() for f, _ in listed.values()}) == len(values)
+    assert listed["a.b"] == ("a.b", 1) and listed["a b"] == ("a b", 1) and listed["long_attribute_2"][1] == 0
+    (path,) = Path(f"{tmp_path}/files").rglob("*.zip")
+    with zipfile.ZipFile(path) as z:
+        data = z.read(next(n for n in z.namelist() if n.endswith(".dbf")))
+    names = [data[i : i + 11].split(b"\0")[0].decode() for i in range(32, int.from_bytes(data[8:10], "little") - 1, 32)]
+    assert {f for f, _ in listed.values()} <= set(names)
+    assert all(v.encode() in data for v in ("one", "two", "three", "west"))

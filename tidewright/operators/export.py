@@ -35,26 +35,25 @@ ID_COLUMNS = ("ogc_fid", "fid", "id", "objectid")
 SHARD_ROWS = 50_000
 
 
-def shapefile_names(columns: list[str]) -> list[str]:
+def shapefile_names(columns: list[str], keep_case: bool = False) -> list[str]:
     """Attribute names of at most 10 characters, all different, for columns in this order.
 
-    Names are lower-cased. One of 10 characters or fewer is kept, whatever comes before it. A
+    Names are lower-cased unless ``keep_case``, and differ in more than case. One of 10 characters or fewer is kept, whatever comes before it. A
     longer one becomes its first 10 characters; if that name is taken, its first 8 plus ``01``,
     ``02`` ... is used, and past 99 its first 7 plus three digits. Columns that differ only in
     case are numbered in the same way.
     """
-    lowered = [name.lower() for name in columns]
-    kept = {name for name in lowered if len(name) <= 10}
+    kept = {name.lower() for name in columns if len(name) <= 10}
     used: set[str] = set()
     out = []
-    for name in lowered:
+    for name in columns:
         candidate, counter = name[:10], 0
-        while candidate in used or (candidate in kept and candidate != name):
+        while candidate.lower() in used or (candidate.lower() in kept and candidate.lower() != name.lower()):
             counter += 1
             digits = f"{counter:02d}"
             candidate = name[: 10 - len(digits)] + digits
-        used.add(candidate)
-        out.append(candidate)
+        used.add(candidate.lower())
+        out.append(candidate if keep_case else candidate.lower())
     return out
 
 
@@ -195,21 +194,25 @@ def export_bundles(
     order: list[str] | None = None,
     shard_rows: int = SHARD_ROWS,
     geometry: str = "geometry",
+    fields: dict[str, str] | None = None,
 ) -> DataFrame:
     """Write one zipped Shapefile per region and shard of at most ``shard_rows`` rows.
 
     ``df`` is a feature table with ``region`` and ``geometry``; its attributes go through
-    :func:`shapefile_view`. Returns the lazy manifest ``(region, shard, rows, size, cut_values,
+    :func:`shapefile_view`, or are the columns of ``fields`` under the names it gives. Returns the lazy manifest ``(region, shard, rows, size, cut_values,
     path)``, where ``cut_values`` counts the values that are too long for the attribute table
     and stand in full beside it (see :mod:`tidewright.sinks.shapefile`). Evaluating it writes the
     files. Names are deterministic, so a rerun overwrites them.
     """
     order = order or ["ogc_fid"]
-    view = shapefile_view(df, geometry)
-    attrs = [c for c in view.columns if c != geometry]
+    view = df if fields is not None else shapefile_view(df, geometry)
+    attrs = list(fields) if fields is not None else [c for c in view.columns if c != geometry]
     kinds = [shapefile.column_kind(view.schema[c].dataType.simpleString()) for c in attrs]
     positioned = group_positions(view, ["region"], order, pos_col="_pos")
     sharded = positioned.withColumn("_shard", (F.col("_pos") / F.lit(shard_rows)).cast("int")).drop("_pos")
-    names = shapefile_names([re.sub(r"[^\x21-\x7e]", "_", a) for a in attrs])
+    if fields is not None:
+        names = shapefile_names([re.sub(r"[^\x20-\x7e]", "_", f) for f in fields.values()], keep_case=True)
+    else:
+        names = shapefile_names([re.sub(r"[^\x21-\x7e]", "_", a) for a in attrs])
     writer = _bundle_writer(out, prefix, names, kinds, attrs, geometry)
     return sharded.groupBy("region", "_shard").applyInArrow(writer, MANIFEST_SCHEMA)
