@@ -31,6 +31,8 @@ PIECE_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces spell a space
 SEGMENT = re.compile(r"(?<=\S)(?= )")
 
+# Lists of links are read this many documents at a time.
+ROWS = 256
 # Counts of the most frequent links, up to this many, are sent to every task; the others are joined.
 COMMON_LINKS = 1 << 18
 
@@ -190,6 +192,13 @@ def align_documents(documents: DataFrame, vocabularies) -> DataFrame:
     return documents.mapInArrow(run, f"row long, doc_id {kind}, {', '.join(f'{c} long' for c in counts)}, groups_sha256 string, same array<int>, odd array<long>")
 
 
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, ``ROWS`` at most together."""
+    for batch in batches:
+        for row in range(0, batch.num_rows, ROWS):
+            yield batch.slice(row, ROWS)
+
+
 def count_links(aligned: DataFrame, same: np.ndarray, width: int) -> DataFrame:
     """How often each pair of ids is linked: ``link`` (first id * width + second id) and ``n``.
 
@@ -198,7 +207,7 @@ def count_links(aligned: DataFrame, same: np.ndarray, width: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         regular = np.zeros(len(same), np.int64)
-        for batch in batches:
+        for batch in chunks(batches):
             regular += np.bincount(batch.column(0).flatten().to_numpy(), minlength=len(same))
             links, n = np.unique(batch.column(1).flatten().to_numpy(), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(links, pa.int64()), pa.array(n, pa.int64())], ["link", "n"])
@@ -216,8 +225,8 @@ def weigh_links(aligned: DataFrame, common: pa.Table, same: np.ndarray, width: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         link, n, best = table.value
-        for batch in batches:
-            size, sums, bests, rest = batch.num_rows, 0, 0, None
+        for batch in chunks(batches):
+            size = batch.num_rows
             columns = dict(zip(batch.schema.names, batch.columns))
             flat = []
             for name in ("same", "odd"):
