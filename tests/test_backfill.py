@@ -119,3 +119,13 @@ def test_every_attribute_reaches_the_download(spark, tmp_path):
     names = [data[i : i + 11].split(b"\0")[0].decode() for i in range(32, int.from_bytes(data[8:10], "little") - 1, 32)]
     assert {f for f, _ in listed.values()} <= set(names)
     assert all(v.encode() in data for v in ("one", "two", "three", "west"))
+
+
+def test_download_fields_of_all_decoder_lines(spark, odd):
+    want = {}
+    for r in read_table(spark, odd, "decoder_lines").collect():
+        if doc := _feature(r.line):
+            for name, value in (doc.get("properties") or {}).items():
+                want[r.year, r.theme, name] = want.get((r.year, r.theme, name), 0) + (value is not None)
+    got = backfill.run_download_fields(spark, odd).collect()
+    assert {(r.year, r.theme, r.attribute): r.filled for r in got} == want

@@ -89,3 +89,17 @@ def test_self_crossing_ring_has_one_key_in_both_directions(spark):
     schema = "geometry struct<type string, coords array<array<array<array<double>>>>, part_types array<string>>"
     df = spark.createDataFrame([((("Polygon", [[r]], None)),) for r in rings], schema)
     assert df.select(G.shape_key("geometry")).distinct().count() == 1
+
+
+def test_self_touching_rings_have_one_key(spark):
+    """Two and three loops that meet at the smallest vertex, from every start and in both directions."""
+    two = [(0, 0), (2, 1), (1, 2), (0, 0), (3, -1), (4, 0)]
+    three = [(0, 0), (1, 5), (0, 5), (0, 0), (5, 1), (5, 2), (0, 0), (5, -2), (5, -1)]
+    rows = []
+    for name, ring in (("two", two), ("three", three)):
+        for start in range(len(ring)):
+            turned = ring[start:] + ring[:start]
+            for way in (turned, turned[::-1]):
+                rows.append((name, ("Polygon", [[[[float(x), float(y)] for x, y in [*way, way[0]]]]], None)))
+    keyed = spark.createDataFrame(rows, f"name string, geometry {schemas.GEOMETRY_TYPE.simpleString()}").select("name", G.shape_key("geometry").alias("key"))
+    assert keyed.distinct().count() == 2

@@ -143,10 +143,15 @@ def _signed_area2(p: Column) -> Column:
 
 
 def _start_at_min(p: Column) -> Column:
+    """The smallest rotation of a ring. It starts at the smallest vertex, and a ring that touches itself
+    there has one candidate for each visit."""
     n = F.size(p)
-    i = F.array_position(p, F.array_min(p)).cast("int")
-    rotated = F.concat(F.slice(p, i, n - i + 1), F.slice(p, F.lit(1), i - 1))
-    return F.when(n == 0, p).otherwise(rotated)
+
+    def rotations(low: Column) -> Column:
+        visits = F.filter(F.sequence(F.lit(1), n), lambda i: F.get(p, i - 1) == low)
+        return F.transform(visits, lambda i: F.concat(F.slice(p, i, n - i + 1), F.slice(p, F.lit(1), i - 1)))
+
+    return F.when(n == 0, p).otherwise(F.array_min(_bind(F.array_min(p), rotations)))
 
 
 def canonical_ring(ring: Column) -> Column:
