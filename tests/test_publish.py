@@ -17,6 +17,7 @@ from tidewright.functions import tiles as TM
 from tidewright.operators import export as X
 from tidewright.operators import tiles as TL
 from tidewright.plans import catalog, publish
+from tidewright.schemas import GEOMETRY_TYPE
 from tidewright.sinks import shapefile
 from tidewright.tables import read_table
 
@@ -283,6 +284,36 @@ def test_holes_and_attributes_survive_the_tiles(spark):
     assert tiles[1] - tiles[2] == {inside}
 
 
+@pytest.mark.parametrize("zoom", [8, 12, 14, 16, 17])
+def test_tiles_between_the_teeth_of_a_jagged_hole_count(spark, zoom):
+    """Land remains between the teeth of a comb-shaped hole, in every tile that has some."""
+    side, teeth = 0.02, 8
+    x0, y0, step = 106.8, -6.1, side / (2 * teeth + 1)
+    comb = [(x0 + step / 2, y0 + step / 2)]
+    for k in range(teeth):
+        a, b = x0 + (2 * k + 0.5) * step, x0 + (2 * k + 2.25) * step
+        comb += [(a, y0 + side - step / 2), (b, y0 + side - step / 2), (b, y0 + step), (b + step / 4, y0 + step)]
+    comb += [(comb[-1][0], y0 + step / 2)]
+    hole = [[float(x), float(y)] for x, y in [*comb, comb[0]]]
+    geometry = ("Polygon", [[_square(x0, y0, x0 + side, y0 + side), hole]], None)
+    df = spark.createDataFrame([(1, geometry)], f"feature_id long, geometry {GEOMETRY_TYPE.simpleString()}")
+    got = {(r.x, r.y) for r in publish.national_pyramid(df, "existing", 2025, zooms=(zoom, zoom)).collect()}
+
+    reader, n, want, unsure = spark._jvm.org.locationtech.jts.io.WKTReader(), 2**zoom, set(), set()
+    rings = [", ".join(f"{x!r} {y!r}" for x, y in ring) for ring in geometry[1][0]]
+    shape = reader.read(f"POLYGON(({rings[0]}), ({rings[1]}))")
+    assert shape.isValid()
+    (left, top), (right, bottom) = ((v * n for v in _merc(x, y)) for x, y in ((x0, y0 + side), (x0 + side, y0)))
+    for x in range(int(left), int(right) + 1):
+        for y in range(int(top), int(bottom) + 1):
+            west, east = x / n * 360 - 180, (x + 1) / n * 360 - 180
+            north, south = (math.degrees(math.atan(math.sinh(math.pi * (1 - 2 * v / n)))) for v in (y, y + 1))
+            box = reader.read(f"POLYGON(({west!r} {south!r}, {east!r} {south!r}, {east!r} {north!r}, {west!r} {north!r}, {west!r} {south!r}))")
+            share = shape.intersection(box).getArea() / min(box.getArea(), shape.getArea())
+            (want if share > 1e-3 else unsure if share > 0 else set()).add((x, y))
+    assert want and want <= got <= want | unsure
+
+
 def _fan_area(ring):
     if len(ring) < 3:
         return 0.0
