@@ -31,6 +31,8 @@ PIECE_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # how pieces spell a space
 SEGMENT = re.compile(r"(?<=\S)(?= )")
 
+# Texts are aligned together up to this many bytes.
+SLICE = 1 << 19
 # Lists of links are read this many documents at a time.
 ROWS = 256
 # Counts of the most frequent links, up to this many, are sent to every task; the others are joined.
@@ -180,7 +182,7 @@ def align_documents(documents: DataFrame, vocabularies) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = load_aligner(*vocabularies.value)
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", SLICE):
                 found = aligner.align(piece.column(2).to_pylist())
                 same, odd = (
                     pa.ListArray.from_arrays(pa.array(found[f"{c}_bounds"], pa.int32()), pa.array(found[c], kind)) for c, kind in (("same", pa.int32()), ("odd", pa.int64()))
