@@ -34,6 +34,27 @@ def test_bad_host_loses_its_documents_and_small_hosts_are_shrunk(spark):
     assert kept == {("bad", False), ("good", True), ("tiny", True)}
 
 
+def verdicts(spark, hosts):
+    rows = [(h, i < bad) for h, n, bad in hosts for i in range(n)]
+    found = host_verdicts(spark.createDataFrame(rows, "source string, base_failed boolean"), "source").collect()
+    return {r.host: r.rejected for r in found}, {r.host: r.rate for r in found}
+
+
+def test_host_clearly_worse_than_the_others_is_rejected_at_any_rate(spark):
+    for usual in (0, 20, 100, 400):  # failures among 1,000 documents of every ordinary host
+        worse = min(950, max(100, usual * 6))
+        plain = [(f"h{i}", 1000, usual + i) for i in range(8)]
+        rejected, rate = verdicts(spark, [*plain, ("worse", 1000, worse), ("few", 3, 2)])
+        assert [h for h, no in rejected.items() if no] == ["worse"]
+        assert abs(rate["worse"] - worse / 1000) < 0.05 and rate["few"] < 0.6
+
+
+def test_a_host_with_most_documents_is_held_against_the_others(spark):
+    assert verdicts(spark, [("hot", 6000, 3000), ("a", 1000, 50), ("b", 1000, 60)])[0] == {"hot": True, "a": False, "b": False}
+    assert verdicts(spark, [("hot", 6000, 700), ("a", 1000, 50), ("b", 1000, 60)])[0]["hot"] is False
+    assert verdicts(spark, [("only", 100, 90)])[0] == {"only": False}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert apply_host_rules(docs, ["doc_id"]).count() == 0

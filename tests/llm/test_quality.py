@@ -46,3 +46,13 @@ def test_without_labels_or_rows(spark):
     assert abs(score_quality(docs, model, []).first().score - 0.5) < 0.05
     assert score_quality(docs.limit(0), model, ["doc_id"]).count() == 0
     assert fit([], ()).bias == 0.0
+
+
+def test_capped_training_rows_do_not_depend_on_their_order(spark):
+    rows = made_up(600, 4)
+    schema = "doc_id long, text string, quality int, n_chars long"
+    models = []
+    for order in (rows, rows[::-1]):
+        train = spark.createDataFrame(order, schema).repartition(len(models) * 4 + 1)
+        models.append(train_quality_model(train.drop("quality"), train.select("doc_id", "quality"), max_rows=100))
+    assert np.array_equal(models[0].weights, models[1].weights) and np.array_equal(models[0].factors, models[1].factors)

@@ -163,7 +163,9 @@ def train_quality_model(
     """
     known = labels.filter(F.col(label).isin(0, 1)).select(F.col(doc_id), F.col(label).cast("int").alias("__label"))
     share = min(1.0, max_rows / max(1, known.count()))
-    picked = known.filter(F.pmod(F.xxhash64(doc_id), F.lit(1_000_000)) < share * 1_000_000).limit(max_rows)
+    key = F.xxhash64(doc_id)
+    near = known.filter(F.pmod(key, F.lit(1_000_000)) < share * 1_000_000)
+    picked = near.orderBy(key, doc_id, "__label").limit(max_rows)  # ordered, so that every run picks the same rows
     rows = documents.select(doc_id, text, *metadata).join(F.broadcast(picked), doc_id)  # at most max_rows small rows
 
     def make():
