@@ -21,6 +21,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="tidewright-tests-")
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -28,6 +28,7 @@ RUNNERS = {
     "schema_drift_report": compiling.run_schema_drift_report,
     "failing_checks": compiling.run_failing_checks,
     "checklist_sample": compiling.run_checklist_sample,
+    "oversized_values": compiling.run_oversized_values,
     "scan_artifacts": catalog.run_scan_artifacts,
     "artifact_matrix": catalog.run_artifact_matrix,
     "backfill_candidates": catalog.run_backfill_candidates,

@@ -19,7 +19,7 @@ from tidewright.functions import names
 from tidewright.functions.slug import lookup_key, slugify
 from tidewright.operators.sizing import broadcast_if_small
 from tidewright.sources.artifacts import scan_artifacts
-from tidewright.sources.geojson import parse_collections
+from tidewright.sources.geojson import scan_collections
 
 THEMES = ("existing", "potensi")
 
@@ -102,14 +102,10 @@ def inspect_zip(content: pd.Series) -> pd.DataFrame:
 
 def validate_exports(files: DataFrame) -> DataFrame:
     """One verdict per GeoJSON file and per zipped bundle (geodatabase zips excluded)."""
-    geo = parse_collections(files.filter(F.col("path").endswith(".geojson")))
-    is_fc = F.coalesce(F.try_variant_get("doc", "$.type", "string") == "FeatureCollection", F.lit(False))
-    n = F.when(is_fc, F.coalesce(F.size("features"), F.lit(0))).otherwise(F.lit(0))
-    geo_reason = (
-        F.when(~is_fc | F.col("features").isNull(), F.lit("parse"))
-        .when(F.size("features") == 0, F.lit("empty"))
-        .otherwise(F.lit("ok"))
-    )
+    geo = scan_collections(files.filter(F.col("path").endswith(".geojson")))
+    is_fc = F.col("reason").isNull() & F.coalesce(F.col("type") == "FeatureCollection", F.lit(False))
+    n = F.when(is_fc, F.col("count")).otherwise(F.lit(0))
+    geo_reason = F.when(~is_fc, F.lit("parse")).when(n == 0, F.lit("empty")).otherwise(F.lit("ok"))
     geo_out = geo.select(
         "path",
         F.lit("geojson").alias("kind"),

@@ -97,3 +97,27 @@ def schema_drift(source_columns: DataFrame) -> DataFrame:
         F.size(case_only).cast("int").alias("case_only"),
         (F.size(F.array_except("listed", key)) > 0).alias("usable"),
     )
+
+
+def oversized_values(rows: DataFrame, source_columns: DataFrame, theme: str) -> DataFrame:
+    """Text values of ``rows`` that are longer than the national table of ``theme`` allows.
+
+    One row per value: ``theme, region, year, ogc_fid, attribute, length, max_length``, in characters
+    and without spaces at the end, which the database cuts. An attribute counts where
+    ``source_columns`` lists it, by its exact name, for the row's region, theme and year. Rows without
+    geometry are never loaded, so they are left out.
+    """
+    checks = []
+    for name, limit in schemas.VARCHAR_LIMITS.items():
+        if name in rows.columns and name in dict(schemas.attribute_columns(theme)):
+            length = F.char_length(F.rtrim(F.col(name)))
+            value = F.struct(F.lit(name).alias("attribute"), length.alias("length"), F.lit(limit).alias("max_length"))
+            checks.append(F.when(length > limit, value))
+    # Few values are too long, so the join with the listed columns comes after finding them.
+    found = (
+        rows.filter(F.col("geometry").isNotNull())
+        .select("region", "year", "ogc_fid", F.explode(F.array_compact(F.array(*checks))).alias("_v"))
+        .select(F.lit(theme).alias("theme"), "region", "year", "ogc_fid", "_v.*")
+    )
+    listed = source_columns.filter(F.col("theme") == theme).select("region", "year", F.col("column_name").alias("attribute"))
+    return found.join(listed, ["region", "year", "attribute"], "left_semi").select(found.columns)

@@ -58,6 +58,15 @@ PIECES = T.ArrayType(
     )
 )
 
+COLLECTION = T.StructType(
+    [
+        T.StructField("reason", T.StringType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("features", T.ArrayType(T.BinaryType())),
+    ]
+)
+
 # Every kernel by its SQL name, with its class and result.
 KERNELS = {
     "tw_coerce_polygon": ("GeometryKernels$CoercePolygon", COERCE_RESULT),
@@ -71,6 +80,7 @@ KERNELS = {
     "tw_hectares": ("CellKernels$Hectares", T.DoubleType()),
     "tw_square_degrees": ("CellKernels$SquareDegrees", T.DoubleType()),
     "tw_coordinates": ("CellKernels$Coordinates", COORDS),
+    "tw_features": ("JsonKernels$Features", COLLECTION),
 }
 
 
@@ -114,7 +124,7 @@ def _class_loaded(spark: SparkSession, name: str) -> bool:
 
 def ensure_kernels(spark: SparkSession) -> None:
     """Register the geometry kernels in the session."""
-    if not _class_loaded(spark, "tidewright.kernels.CellKernels"):
+    if not _class_loaded(spark, "tidewright.kernels.JsonKernels"):
         # Compiled beside the driver, then copied to the shared folder that executors load it from.
         built = build_kernel_jar(spark, tempfile.mkdtemp(prefix="tidewright-kernels-"))
         path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

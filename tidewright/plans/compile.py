@@ -97,6 +97,13 @@ def run_schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     return conform.schema_drift(read_table(spark, root, "source_columns"))
 
 
+def run_oversized_values(spark: SparkSession, root: str) -> DataFrame:
+    """Source values of both themes and all years that are too long for the national tables."""
+    listed = read_table(spark, root, "source_columns")
+    existing, potensi = (conform.oversized_values(source_table(spark, root, t), listed, t) for t in schemas.THEMES)
+    return existing.unionByName(potensi)
+
+
 def run_scan_regions(spark: SparkSession, root: str, theme: str = "existing", year: int = COMPILED_YEAR) -> DataFrame:
     return region_src.region_status(
         read_table(spark, root, "source_regions"),

@@ -272,6 +272,27 @@ WHERE coalesce(json_type(arr[pos + 1]) = 'OBJECT', false)
   AND position('remark' IN lower(coalesce(arr[pos + 1]->>'title', ''))) = 0
 """
 
+def _lengths(theme: str, attributes: str) -> str:
+    """Every text value of a source table with geometry, one row each, without spaces at its end."""
+    return f"""SELECT '{theme}' AS theme, region, year, ogc_fid, attribute, length(rtrim(value, ' ')) AS length
+        FROM (UNPIVOT (SELECT * FROM {theme}_src WHERE geometry IS NOT NULL) ON {attributes} INTO NAME attribute VALUE value)"""
+
+
+OVERSIZED_VALUES_SQL = f"""
+WITH found AS (
+    {_lengths("existing", "bpdas, kttj, thnbuat, ints, struktur_v, namobj, fcode, lcode, metadata, kode_prov, fungsikws, noskkws, kawasan, konservasi, kab, prov, status_p, kttj_p")}
+    UNION ALL
+    {_lengths("potensi", "tahun, bpdas, kab, prov, thnbuat, ints, klshtn, kws, namobj, kawasan, status_p, ptrmgr_p")}
+), limited AS (
+    SELECT *, CASE WHEN attribute = 'kode_prov' THEN 10 WHEN attribute IN ('thnbuat', 'tahun', 'fcode', 'lcode') THEN 50 ELSE 255 END AS max_length
+    FROM found
+)
+SELECT theme, region, year, ogc_fid, attribute, length::INT AS length, max_length FROM limited l
+WHERE length > max_length AND EXISTS (
+    SELECT 1 FROM source_columns c
+    WHERE c.region = l.region AND c.theme = l.theme AND c.year = l.year AND c.column_name = l.attribute)
+"""
+
 ORACLES = {
     "qc_publish_rule": QC_PUBLISH_RULE_SQL,
     "qc_baseline_rule": QC_BASELINE_RULE_SQL,
@@ -294,4 +315,5 @@ ORACLES = {
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
     "failing_checks": FAILING_CHECKS_SQL,
     "checklist_sample": CHECKLIST_SAMPLE_SQL,
+    "oversized_values": OVERSIZED_VALUES_SQL,
 }

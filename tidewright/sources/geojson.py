@@ -1,7 +1,7 @@
 """GeoJSON readers: published feature collections and noisy decoder output.
 
-Parsing uses ``parse_json_strictly`` into a variant, so a malformed document or line becomes a
-reject row with a reason instead of failing the job.
+A malformed document or line becomes a reject row instead of failing the job. Collections are cut into
+their features first, so a document may be larger than what can be parsed as one value.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewright.functions.strict_json import parse_json_strictly
+from tidewright.operators.repair import ensure_kernels
 
 RECORD_SEPARATOR = "\u001e"
 
@@ -18,17 +19,18 @@ def _is_object(v: Column) -> Column:
     return F.coalesce(F.startswith(F.schema_of_variant(v), F.lit("OBJECT")), F.lit(False))
 
 
-def _text(content: Column) -> Column:
-    return F.decode(content, "UTF-8")
+def scan_collections(files: DataFrame, texts: bool = False) -> DataFrame:
+    """What each document in ``(path, content)`` holds: ``path, reason, type, count, features``.
 
-
-def parse_collections(files: DataFrame) -> DataFrame:
-    """Attach the parsed document ``doc`` and its ``features`` array to ``(path, content)``."""
-    doc = parse_json_strictly(_text(F.col("content")))
-    return files.select("path", doc.alias("doc")).withColumn(
-        "features",
-        F.when(_is_object(F.col("doc")), F.try_variant_get("doc", "$.features", "array<variant>")),
-    )
+    ``reason`` says why it is no JSON object with a ``features`` array, else it is NULL; ``count`` is the
+    length of that array and ``features`` the text of each element, empty unless ``texts`` are wanted.
+    Documents are read token by token and never held parsed, so their size is bounded only by that of a
+    binary value (2 GB).
+    """
+    ensure_kernels(files.sparkSession)
+    # Exploding one value keeps later filters from calling the kernel again.
+    scanned = F.explode(F.array(F.call_function("tw_features", F.col("content"), F.lit(texts))))
+    return files.select("path", scanned.alias("_s")).select("path", "_s.*")
 
 
 def read_geojson(files: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,25 +38,19 @@ def read_geojson(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(features, rejects)``: features carry ``path, idx, geom_type, bpdas`` and the
     feature itself as variant; rejects list files that are not a JSON object with a
-    ``features`` array, with a reason.
+    ``features`` array, with a reason. Each feature is parsed by itself.
     """
-    parsed = parse_collections(files.filter(F.col("path").endswith(".geojson")))
-    good = parsed.filter(F.col("features").isNotNull())
-    features = good.select("path", F.posexplode("features").alias("idx", "feature")).select(
+    collections = files.filter(F.col("path").endswith(".geojson"))
+    texts = scan_collections(collections, texts=True).select("path", F.posexplode("features").alias("idx", "text"))
+    parsed = texts.withColumn("feature", F.try_parse_json(F.col("text").cast("string")))
+    features = parsed.select(
         "path",
         F.col("idx").cast("int").alias("idx"),
         F.try_variant_get("feature", "$.geometry.type", "string").alias("geom_type"),
         F.try_variant_get("feature", "$.properties.bpdas", "string").alias("bpdas"),
         "feature",
     )
-    rejects = parsed.filter(F.col("features").isNull()).select(
-        "path",
-        F.when(F.col("doc").isNull(), F.lit("not JSON"))
-        .when(~_is_object(F.col("doc")), F.lit("not a JSON object"))
-        .otherwise(F.lit("no features array"))
-        .alias("reason"),
-    )
-    return features, rejects
+    return features, scan_collections(collections).filter(F.col("reason").isNotNull()).select("path", "reason")
 
 
 def feature_geometry(doc: Column) -> Column:
