@@ -102,3 +102,30 @@ def test_classes_of_very_common_keys_are_never_brought_together(spark, monkeypat
     got = similar_documents(spark.createDataFrame(rows, "doc_id long, text string, class string"), key_sets=3)
     assert sorted(tuple(r) for r in got.collect()) == brute(rows, 5, 80)
     assert 1 < most[0] <= 3 and 1 < most[1] <= 5
+
+
+def test_long_texts_that_quote_one_passage_form_no_cluster(spark, monkeypatch):
+    compare, compared = similar.close_classes, []
+
+    def watched(described, *rest):
+        compared.append(described.select("class").distinct().count())
+        return compare(described, *rest)
+
+    monkeypatch.setattr(similar, "close_classes", watched)
+    random = np.random.default_rng(3)
+    quoted = " ".join(f"q{k}" for k in range(60))
+    # invented texts of 1,700 to 6,000 words, the last one nearly a copy
+    texts = [" ".join([quoted, *(f"w{k}" for k in random.integers(0, 100_000, size))]) for size in range(1_700, 6_000, 150)]
+    texts.append(texts[-1] + " more")
+    got = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.doc_id for r in got.collect() if r.n_links] == [len(texts) - 2, len(texts) - 1]
+    assert compared == [len(texts), 2]
+
+
+def test_points_count_every_shingle_whatever_their_width():
+    sizes = np.array([3, 5_000, 300_000])
+    owner, hashes = np.repeat(np.arange(3), sizes), np.arange(sizes.sum(), dtype=np.uint64)
+    widths = similar.point_widths(sizes, similar.COARSE)
+    table = similar.unpack_points(similar.pack_points(owner, hashes, sizes, similar.COARSE), widths, 64)
+    assert widths.tolist() == [64, 512, 512]
+    assert (table == similar.count_vectors(owner, hashes, 3)).all()
