@@ -9,6 +9,7 @@ import zipfile
 from collections import defaultdict
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tests import brute
 from tidewright.functions import tiles as TM
 from tidewright.operators import export as X
 from tidewright.operators import tiles as TL
+from tidewright.operators.tile_pieces import piece_writer
 from tidewright.plans import catalog, publish
 from tidewright.schemas import GEOMETRY_TYPE
 from tidewright.sinks import shapefile
@@ -333,6 +335,23 @@ def test_wide_features_give_the_same_candidates(spark, sf001):
     assert len(inline) > len({(r.feature_id, r.z) for r in inline})
 
 
+def test_wide_features_are_cut_tile_by_tile_into_the_same_pieces(spark, sf001, monkeypatch):
+    rows = publish.polygonal_rows(spark, sf001, "existing", 2025).limit(200)
+    pieces = lambda: sorted(TL.tile_fragments(rows, F.lit("l"), F.col("feature_id"), 12, 16).collect())
+    whole = pieces()
+    monkeypatch.setattr(TL, "INLINE_TILES", 3)
+    assert whole and pieces() == whole
+
+
+def test_one_row_of_a_feature_gives_the_pieces_of_all_zooms():
+    ring, hole = [[0.0, 0.0], [0.5, 0.0], [0.5, 0.5], [0.0, 0.5]], [[0.0, 0.0], [0.25, 0.0], [0.25, 0.25], [0.0, 0.25]]
+    row = {"layer": "l", "feature_id": 7, "geom_type": "Polygon", "properties": "{}", "_rings": [ring, hole], "_holes": [False, True]}
+    schema = pa.schema([("layer", pa.string()), ("feature_id", pa.int64()), ("geom_type", pa.string()), ("properties", pa.string()), ("_rings", pa.list_(pa.list_(pa.list_(pa.float64())))), ("_holes", pa.list_(pa.bool_())), *[(c, pa.int32()) for c in "zxy"]])
+    found = piece_writer(0, 2, 4096)(iter([pa.RecordBatch.from_pylist([row], schema)]))
+    got = sorted((r["z"], r["x"], r["y"], len(r["coords"])) for batch in found for r in batch.to_pylist())
+    assert got == [(0, 0, 0, 2), (1, 0, 0, 2), (2, 0, 1, 1), (2, 1, 0, 1), (2, 1, 1, 1)]
+
+
 def test_region_pyramids_layer_per_slug(spark, sf001):
     rows = publish.polygonal_rows(spark, sf001, "existing", 2025)
     table = {r.key: r.slug for r in read_table(spark, sf001, "region_slugs").collect()}
