@@ -5,6 +5,7 @@ import json
 import math
 import re
 import struct
+import tracemalloc
 import zipfile
 from collections import defaultdict
 from decimal import Decimal
@@ -159,6 +160,19 @@ def _vertices(shp: bytes, parted: int) -> list[tuple[float, float]]:
     return [struct.unpack_from("<2d", shp, at + 16 * i) for i in range(counts[-1])]
 
 
+def test_memory_of_a_bundle_does_not_grow_with_its_batches(tmp_path):
+    ring = [[k / 10, k * k / 100] for k in range(40)]
+    rows = [{"region": "r", "_shard": 0, "remark": f"remark {k}", "geometry": {"type": "Polygon", "coords": [[ring]], "part_types": None}} for k in range(4_000)]
+    batch = pa.RecordBatch.from_pylist(rows)
+    write = X._bundle_writer(str(tmp_path), "b", ["remark"], ["text"], ["remark"], "geometry")
+    tracemalloc.start()
+    (manifest,) = write(iter([batch, batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert manifest.to_pylist()[0]["rows"] == 8_000
+    assert peak < 10_000_000
+
+
 def test_export_bundles_read_back(spark, sf001, tmp_path):
     src = publish.year_rows_with_geometry(spark, sf001, "existing", 2025)
     manifest = X.export_bundles(src, str(tmp_path / "shp"), "existing_2025", shard_rows=7).collect()

@@ -33,6 +33,8 @@ from tidewright.sinks import shapefile
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 ID_COLUMNS = ("ogc_fid", "fid", "id", "objectid")
 SHARD_ROWS = 50_000
+# Rows become Python objects, which take many times their size, so many at a time.
+SLICE_BYTES = 1 << 20
 
 
 def shapefile_names(columns: list[str], keep_case: bool = False) -> list[str]:
@@ -156,6 +158,12 @@ def file_part(region: str | None) -> str:
     return plain if plain == region else f"{plain}-{hashlib.sha256(repr(region).encode()).hexdigest()[:8]}"
 
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``SLICE_BYTES``."""
+    step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, SLICE_BYTES))
+    return (batch.slice(row, step) for row in range(0, batch.num_rows, step))
+
+
 def _bundle_writer(out: str, prefix: str, names: list[str], kinds: list[str], attrs: list[str], geometry: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches)
@@ -168,9 +176,9 @@ def _bundle_writer(out: str, prefix: str, names: list[str], kinds: list[str], at
         # never leaves a truncated bundle under the published name.
         partial = f"{file_path}.partial-{uuid.uuid4().hex}"
         with shapefile.BundleWriter(stem, names, kinds) as bundle, tempfile.TemporaryFile() as packed:
-            for batch in itertools.chain([first], batches):
-                columns = [batch.column(a).to_pylist() for a in attrs]
-                for i, shape in enumerate(batch.column(geometry).to_pylist()):
+            for rows in itertools.chain.from_iterable(map(_slices, itertools.chain([first], batches))):
+                columns = [rows.column(a).to_pylist() for a in attrs]
+                for i, shape in enumerate(rows.column(geometry).to_pylist()):
                     bundle.add(shape, tuple(c[i] for c in columns))
             bundle.write(packed)
             size = packed.seek(0, 2)
