@@ -47,7 +47,8 @@ def verify_tile_archive(features: DataFrame, theme: str, year: int, out: str) ->
     fragments = features.sparkSession.read.parquet(f"{out}/tiles")
     columns = [f for f in features.schema if f.name != "geometry"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in columns)
-    found = TL.recovered_areas(fragments, NATIONAL_ZOOMS[1])
+    TL.recovered_areas(fragments, NATIONAL_ZOOMS[1]).write.parquet(f"{out}/recovered")
+    found = features.sparkSession.read.parquet(f"{out}/recovered")  # both results share it
     restored = found.select(F.from_json("properties", schema).alias("_a"), "area").select("_a.*", "area")
 
     source = features.select("feature_id", attributes(features).alias("_source"), G.polygon_area("geometry").alias("_area"), _outline("geometry").alias("_outline"))
