@@ -13,6 +13,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tests import brute
 from tidewright.functions import tiles as TM
@@ -349,12 +350,19 @@ def test_wide_features_give_the_same_candidates(spark, sf001):
     assert len(inline) > len({(r.feature_id, r.z) for r in inline})
 
 
-def test_wide_features_are_cut_tile_by_tile_into_the_same_pieces(spark, sf001, monkeypatch):
-    rows = publish.polygonal_rows(spark, sf001, "existing", 2025).limit(200)
-    pieces = lambda: sorted(TL.tile_fragments(rows, F.lit("l"), F.col("feature_id"), 12, 16).collect())
+def test_wide_features_are_cut_tile_by_tile_into_the_same_pieces(spark, monkeypatch):
+    def blob(k):  # rings with a hole, from a few metres to several kilometres wide
+        x, y, size = 106 + k / 7, k - 6, 0.0001 * 1.6**k
+        ring = lambda r: [[x + r * math.cos(a / 3), y + r * math.sin(a / 3)] for a in (*range(18), 0)]
+        return (k, ("Polygon", [[ring(size), ring(size / 2)]], None))
+
+    rows = spark.createDataFrame([blob(k) for k in range(14)], T.StructType().add("feature_id", "long").add("geometry", GEOMETRY_TYPE))
+    pieces = lambda: sorted(TL.tile_fragments(rows, F.lit("l"), F.col("feature_id"), 8, 15).collect())
     whole = pieces()
-    monkeypatch.setattr(TL, "INLINE_TILES", 3)
-    assert whole and pieces() == whole
+    for most in (3, 30):
+        monkeypatch.setattr(TL, "INLINE_TILES", most)
+        assert pieces() == whole
+    assert len(whole) > 14 * 8
 
 
 def test_one_row_of_a_feature_gives_the_pieces_of_all_zooms():
