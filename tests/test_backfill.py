@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from tidewright.functions.strict_json import END_MARK
+from tidewright.operators import repair as R
 from tidewright.operators import tiles as TL
 from tidewright.plans import backfill
 from tidewright.schemas import GEOMETRY_TYPE
@@ -129,3 +131,17 @@ def test_download_fields_of_all_decoder_lines(spark, odd):
                 want[r.year, r.theme, name] = want.get((r.year, r.theme, name), 0) + (value is not None)
     got = backfill.run_download_fields(spark, odd).collect()
     assert {(r.year, r.theme, r.attribute): r.filled for r in got} == want
+
+
+def test_decoder_lines_are_parsed_once_to_find_features(spark):
+    """Decoder output made up for the test, with a repeated line, a broken one and an empty one."""
+    point = '{"type":"Feature","geometry":{"type":"Point","coordinates":[1,2]},"properties":{"ogc_fid":3}}'
+    texts = [f"\x1e{point},", point, '{"type":"Feature"', '{"type":"Feature","geometry":null}', "", None]
+    lines = spark.createDataFrame([(i, 2020, "existing", t) for i, t in enumerate(texts)], "line_id long, year int, theme string, line string")
+    features, rejects = backfill.decoded_features(lines)
+    shaped = R.make_polygonal(features)
+    plan = str(shaped._jdf.queryExecution().optimizedPlan().toString())
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert "Union" not in plan and sum(line.count(f',"{END_MARK}"]') for line in filters) == 1
+    assert sorted((r.feature_id, r.ogc_fid, r.outcome) for r in shaped.collect()) == [(0, 3, "buffered"), (1, 3, "buffered")]
+    assert sorted(r.line_id for r in rejects.collect()) == [2, 3]

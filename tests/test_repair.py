@@ -64,3 +64,13 @@ def test_coercion_widths_are_a_parameter(spark):
     rows = by_id(R.coerce_to_polygons(frame(spark, [point]), widths=(0.5,)))
     assert rows[0].outcome == "buffered" and rows[0].width == 0.5
     assert rows[0].area == pytest.approx(64 * 0.25 * math.sin(math.pi / 32) / 2, rel=1e-6)
+
+
+def test_coercion_keeps_every_row(spark):
+    """Missing shapes and kinds are dropped shapes, not dropped rows; empty polygons stay as they are."""
+    line = [[[[0.0, 0.0], [0.01, 0.0]]]]
+    geoms = [None, (None, line, None), ("Polygon", [], None), ("MultiPolygon", None, None), ("LineString", [], None), ("LineString", line, None), ("LineString", line, None)]
+    rows = by_id(R.coerce_to_polygons(frame(spark, geoms)))
+    assert [rows[i].outcome for i in range(7)] == ["dropped", "dropped", "kept", "kept", "dropped", "buffered", "buffered"]
+    assert [rows[i].geometry is None for i in range(7)] == [True, True, False, False, True, False, False]
+    assert rows[2].geometry.type == "Polygon" and rows[2].area == 0 and rows[3].area is None

rebuild_downloads: parse each decoder line once

Symptom: rebuilding downloads spent most of its CPU time on finding the features among the decoder's lines, not on their shapes.
Evidence: with 25,000 lines, two stages that only filter lines took 34 of 70 JVM CPU seconds. Spark moves the filters below the parsing, and each mention of the parsed line there parsed it again; polygons and other shapes were also filtered apart, which read and parsed all lines twice.
Fix: the parsed value is bound once where it is tested, and points and lines are turned into polygons in the same pass that keeps polygons.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1048 -> 719 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2740 -> 1257 s, shuffle 0.19 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 2.40 GB, longest task 88 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1008 -> 755 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.42 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidewright.functions import geometry as G
+
 # Closes the array that a text is parsed in. A parser that stops early never gets to see it.
 END_MARK = "end of value 7f3a9c51"
 
@@ -15,5 +17,9 @@ def parse_json_strictly(text: Column) -> Column:
     ``try_parse_json`` alone reads the first value and ignores what follows it.
     """
     items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]'))), "$", "array<variant>")
-    whole = (F.size(items) == 2) & (F.try_variant_get(F.get(items, 1), "$", "string") == END_MARK)
-    return F.when(whole, F.get(items, 0))
+
+    def only(found: Column) -> Column:
+        whole = (F.size(found) == 2) & (F.try_variant_get(F.get(found, 1), "$", "string") == END_MARK)
+        return F.when(whole, F.get(found, 0))
+
+    return G._bind(items, only)  # bound once: the text would be parsed for every mention of its items

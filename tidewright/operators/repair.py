@@ -159,23 +159,16 @@ def coerce_to_polygons(
     if not widths or any(w <= 0 for w in widths):
         raise ValueError("buffer widths must be positive")
     ensure_kernels(df.sparkSession)
-    polygonal = G.is_polygonal(geometry)
-    kept = df.filter(polygonal).select(
-        "*",
-        F.lit("kept").alias("outcome"),
-        F.lit(None).cast("double").alias("width"),
-        G.polygon_area(geometry).alias("area"),
-    )
-    other = df.filter(~polygonal | F.col(geometry)["type"].isNull())
+    # One pass over ``df``: a filter for each kind of shape would build every geometry again.
+    polygonal = F.coalesce(G.is_polygonal(geometry), F.lit(False))
     result = F.call_function("tw_coerce_polygon", F.col(geometry), F.lit(",".join(repr(float(w)) for w in widths)))
-    buffered = other.withColumn("_r", result).select(
+    return df.withColumn("_r", F.when(~polygonal, result)).select(
         *[c for c in df.columns if c != geometry],
-        _multipolygon(F.col("_r.coords")).alias(geometry),
-        F.col("_r.outcome").alias("outcome"),
+        F.when(polygonal, F.col(geometry)).otherwise(_multipolygon(F.col("_r.coords"))).alias(geometry),
+        F.when(polygonal, F.lit("kept")).otherwise(F.col("_r.outcome")).alias("outcome"),
         F.col("_r.width").alias("width"),
-        F.col("_r.area").alias("area"),
+        F.when(polygonal, G.polygon_area(geometry)).otherwise(F.col("_r.area")).alias("area"),
     ).select(*df.columns, "outcome", "width", "area")
-    return kept.unionByName(buffered)
 
 
 def repair_geometries(df: DataFrame, geometry: str = "geometry", require_rows: bool = True) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewright.functions import geometry as G
 from tidewright.functions.strict_json import parse_json_strictly
 from tidewright.operators.repair import ensure_kernels
 
@@ -91,15 +92,15 @@ def salvage_features(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     object of type 'Feature' with a geometry object. Lines mentioning ``"Feature"`` that are
     not such an object are rejects; everything else is noise and dropped.
     """
+
+    def is_feature(doc: Column) -> Column:
+        geometry = F.try_variant_get(doc, "$.geometry", "variant")
+        named = F.coalesce(F.try_variant_get(doc, "$.type", "string") == "Feature", F.lit(False))
+        return _is_object(doc) & named & _is_object(geometry)
+
     doc = parse_json_strictly(clean_line(F.col("line")))
-    parsed = lines.withColumn("doc", doc)
-    geometry = F.try_variant_get("doc", "$.geometry", "variant")
-    is_feature = (
-        _is_object(F.col("doc"))
-        & F.coalesce(F.try_variant_get("doc", "$.type", "string") == "Feature", F.lit(False))
-        & _is_object(geometry)
-    )
-    marked = parsed.withColumn("_feature", is_feature)
+    # Bound once: the filters below take in the parsing, which would run for every mention of ``doc``.
+    marked = lines.withColumn("doc", doc).withColumn("_feature", G._bind(F.col("doc"), is_feature))
     features = marked.filter("_feature").select(
         "line_id",
         "year",
