@@ -67,7 +67,7 @@ def load_year(spark: SparkSession, root: str, out: str, theme: str, year: int) -
     """Replace ``year`` of the national ``theme`` table; return the live year read back."""
     rows = with_feature_ids(compiled_rows(spark, root, theme, year), theme)
     table = national_table(spark, out, theme)
-    table.replace_year(rows, year)
+    table.replace_year(rows, year, in_order=True)  # numbered by region, so regions lie together
     return table.read().filter(F.col("year") == year)
 
 
